@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spreadlens.operators import monitor, premium as prem, routes as rt, ticks as tk
+from spreadlens.operators import feeds, monitor, premium as prem, routes as rt, ticks as tk
 from spreadlens.operators.dimensions import route_fee_table as _route_fee_table
 from spreadlens.sources.tables import read_table
 
@@ -151,3 +151,73 @@ def feed_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 def exchange_spread(spark: SparkSession, root: str) -> DataFrame:
     return monitor.exchange_spread(_prices(spark, root))
+
+
+# Landed responses --------------------------------------------------------------------
+
+def _responses(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "responses")
+
+
+def _markets(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "markets")
+
+
+def normalize_feeds(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.normalize_feeds(_responses(spark, root), _markets(spark, root))
+
+
+def normalize_feeds_literal(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.normalize_feeds_literal(_responses(spark, root), _markets(spark, root))
+
+
+def normalize_binance(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.normalize_exchange(_responses(spark, root), _markets(spark, root), "Binance")
+
+
+def normalize_kucoin(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.normalize_exchange(_responses(spark, root), _markets(spark, root), "Kucoin")
+
+
+def normalize_upbit(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.normalize_exchange(_responses(spark, root), _markets(spark, root), "Upbit")
+
+
+def normalize_bithumb(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.normalize_exchange(_responses(spark, root), _markets(spark, root), "Bithumb")
+
+
+def split_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.split_rejects(_responses(spark, root), _markets(spark, root))
+
+
+def attach_fx(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.attach_fx(_responses(spark, root))
+
+
+def krw_usdt_rates(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.krw_usdt_rates(_responses(spark, root))
+
+
+def tracked_markets(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.tracked_markets(_responses(spark, root), _markets(spark, root))
+
+
+def untracked_markets(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.untracked_markets(_responses(spark, root), _markets(spark, root))
+
+
+def canonical_symbols(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.canonical_symbols(_responses(spark, root), _markets(spark, root))
+
+
+def coerce_numerics(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.coerce_numerics(_responses(spark, root))
+
+
+def coerce_numerics_literal(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.coerce_numerics(_responses(spark, root), literal=True)
+
+
+def feed_health(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.feed_health(_responses(spark, root), _markets(spark, root))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spreadlens.operators import feeds, monitor, premium as prem, routes as rt, ticks as tk
 from spreadlens.operators.dimensions import route_fee_table as _route_fee_table
+from spreadlens.sources import wire
 from spreadlens.sources.tables import read_table
 
 
@@ -221,3 +222,29 @@ def coerce_numerics_literal(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_health(spark: SparkSession, root: str) -> DataFrame:
     return feeds.feed_health(_responses(spark, root), _markets(spark, root))
+
+
+# Topic records ------------------------------------------------------------------------
+
+def _messages(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "messages")
+
+
+def decode_messages(spark: SparkSession, root: str) -> DataFrame:
+    return wire.decode_messages(_messages(spark, root))
+
+
+def decode_messages_float(spark: SparkSession, root: str) -> DataFrame:
+    return wire.decode_messages(_messages(spark, root), price_type="float")
+
+
+def stamp_ticks(spark: SparkSession, root: str) -> DataFrame:
+    return wire.stamp_ticks(_messages(spark, root))
+
+
+def undecodable_messages(spark: SparkSession, root: str) -> DataFrame:
+    return wire.undecodable_messages(_messages(spark, root))
+
+
+def encode_messages(spark: SparkSession, root: str) -> DataFrame:
+    return wire.encode_messages(_prices(spark, root))

@@ -6,11 +6,17 @@ declared schemas and returns the result DataFrame, leaving the action to the cal
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spreadlens.operators import feeds, monitor, premium as prem, routes as rt, ticks as tk
 from spreadlens.operators.dimensions import route_fee_table as _route_fee_table
-from spreadlens.sources import wire
+from spreadlens.plans import batch
+from spreadlens.schemas import PRICE_COLUMNS
+from spreadlens.session import scratch_path
+from spreadlens.sources import sinks, wire
 from spreadlens.sources.tables import read_table
 
 
@@ -248,3 +254,76 @@ def undecodable_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def encode_messages(spark: SparkSession, root: str) -> DataFrame:
     return wire.encode_messages(_prices(spark, root))
+
+
+# End-to-end batch jobs -------------------------------------------------------------------
+
+def responses_to_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Write the tick table and its quarantine from landed responses, then read it back."""
+    out = scratch_path(spark, "responses-to-prices")
+    table = batch.write_prices_job(spark, _responses(spark, root), _markets(spark, root), out)
+    return spark.read.parquet(table).select(*PRICE_COLUMNS)
+
+
+def premium_from_responses(spark: SparkSession, root: str) -> DataFrame:
+    return batch.premium_from_responses(_responses(spark, root), _markets(spark, root))
+
+
+def responses_to_topics(spark: SparkSession, root: str) -> DataFrame:
+    """Publish tick records to the file-backed topic store and read them back."""
+    out = scratch_path(spark, "responses-to-topics")
+    records = batch.responses_to_topics(_responses(spark, root), _markets(spark, root))
+    batch.publish_records(records, f"{out}/topics")
+    batch.sinks.write_by_date(batch.response_rejects(_responses(spark, root), _markets(spark, root)),
+                              f"{out}/response_rejects", time_column="fetched_at")
+    return spark.read.parquet(f"{out}/topics").select("poll_id", "topic", "key", "value")
+
+
+def _arrival_batches(prices: DataFrame, count: int) -> list[DataFrame]:
+    """Cut the table into ``count`` contiguous arrival (``seq``) ranges covering all rows."""
+    bounds = prices.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
+    if bounds["lo"] is None:
+        return [prices]
+    lo, hi = bounds["lo"], bounds["hi"]
+    width = -(-(hi - lo + 1) // count)
+    return [prices.filter((F.col("seq") >= lo + i * width) & (F.col("seq") < lo + (i + 1) * width))
+            for i in range(count)]
+
+
+def crypto_prices_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the stored ticks into an empty crypto_prices table in arrival batches, newest first."""
+    target = scratch_path(spark, "crypto-prices") + "/crypto_prices"
+    for part in reversed(_arrival_batches(_prices(spark, root), 4)):
+        batch.merge_prices(spark, part, target)
+    return spark.read.parquet(target).select(*PRICE_COLUMNS)
+
+
+def arbitrage_average_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert premium windows batch by batch as ticks arrive, late ticks included."""
+    base = scratch_path(spark, "arbitrage-average")
+    for part in _arrival_batches(_prices(spark, root), 4):
+        batch.upsert_premium_windows(spark, part, f"{base}/crypto_prices", f"{base}/arbitrage_average")
+    return spark.read.parquet(f"{base}/arbitrage_average").select(
+        "timestamp", "foreign_avg", "korean_avg", "profit_percent", "symbol")
+
+
+TICK_TABLE_COLUMNS = [
+    ("symbol", "VARCHAR(256)"), ("exchange_name", "VARCHAR(256)"), ("opening_price", "DOUBLE"),
+    ("high_price", "DOUBLE"), ("low_price", "DOUBLE"), ("price", "DOUBLE"), ("volume", "DOUBLE"),
+    ("price_change", "DOUBLE"), ("price_change_percent", "DOUBLE"), ("timestamp", "TIMESTAMP"),
+]
+
+
+def jdbc_append_prices(spark: SparkSession, root: str, url: str | None = None) -> DataFrame:
+    """Append deduplicated ticks to a database table, one committed batch per arrival range.
+
+    Without ``url`` an embedded in-memory database private to this process is used.
+    """
+    if url is None:
+        url = f"jdbc:derby:memory:spreadlens_{uuid.uuid4().hex[:12]};create=true"
+    sink = sinks.JdbcBatchSink(spark, url, "crypto_prices", TICK_TABLE_COLUMNS)
+    sink.create()
+    ticks = _usable(spark, root).select(*[name for name, _ in TICK_TABLE_COLUMNS], "seq")
+    for batch_id, part in enumerate(_arrival_batches(ticks, 4)):
+        sink.append(part, batch_id)
+    return sink.read().select(*[name for name, _ in TICK_TABLE_COLUMNS])

@@ -17,7 +17,8 @@ from spreadlens.plans import batch
 from spreadlens.schemas import PRICE_COLUMNS
 from spreadlens.session import scratch_path
 from spreadlens.sources import sinks, wire
-from spreadlens.sources.tables import read_table
+from spreadlens.sources.tables import read_table, stream_path, stream_table
+from spreadlens.streaming import consumer as streams_consumer, streams
 
 
 def _prices(spark: SparkSession, root: str) -> DataFrame:
@@ -327,3 +328,84 @@ def jdbc_append_prices(spark: SparkSession, root: str, url: str | None = None) -
     for batch_id, part in enumerate(_arrival_batches(ticks, 4)):
         sink.append(part, batch_id)
     return sink.read().select(*[name for name, _ in TICK_TABLE_COLUMNS])
+
+
+# Streaming jobs ------------------------------------------------------------------------------
+# Each runs its stream over everything landed so far (an ``availableNow`` trigger) into a
+# fresh checkpointed table in the shared folder, and returns that table.
+
+def read_messages(spark: SparkSession, root: str) -> DataFrame:
+    stream = streams.read_messages(spark, path=stream_path(root, "messages"))
+    return streams.drain(spark, stream, "read-messages")
+
+
+def read_responses(spark: SparkSession, root: str) -> DataFrame:
+    stream = streams.read_responses(spark, stream_path(root, "responses"))
+    return streams.drain(spark, stream, "read-responses")
+
+
+def stamp_ticks_processing_clock(spark: SparkSession, root: str) -> DataFrame:
+    stream = streams.read_messages(spark, path=stream_path(root, "messages"))
+    return streams.drain(spark, wire.stamp_ticks_processing_clock(stream), "processing-clock")
+
+
+def premium_stream(spark: SparkSession, root: str) -> DataFrame:
+    return streams.drain(spark, streams.premium_stream(stream_table(spark, root, "prices")), "premium-stream")
+
+
+def route_profit_stream(spark: SparkSession, root: str) -> DataFrame:
+    stream = streams.route_profit_stream(stream_table(spark, root, "prices"), _routes(spark, root))
+    return streams.drain(spark, stream, "route-profit-stream")
+
+
+def premium_alerts_stream(spark: SparkSession, root: str) -> DataFrame:
+    stream = streams.premium_alerts_stream(stream_table(spark, root, "prices"), read_table(spark, root, "alert_rules"))
+    return streams.drain(spark, stream, "premium-alerts-stream")
+
+
+def crypto_prices_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest the topics into crypto_prices, with the quarantine written alongside."""
+    base = scratch_path(spark, "crypto-prices-ingest")
+    messages = streams.read_messages(spark, path=stream_path(root, "messages"))
+    quarantine = streams.start_to_parquet(
+        streams.quarantine_stream(messages), f"{base}/message_quarantine", f"{base}/checkpoints/quarantine")
+    ingest = streams.start_to_parquet(
+        streams.crypto_prices_ingest(messages), f"{base}/crypto_prices", f"{base}/checkpoints/crypto_prices")
+    quarantine.awaitTermination()
+    ingest.awaitTermination()
+    return spark.read.schema(streams.crypto_prices_ingest(messages).schema).parquet(f"{base}/crypto_prices")
+
+
+def arbitrage_average_stream(spark: SparkSession, root: str) -> DataFrame:
+    stream = streams.arbitrage_average_stream(streams.read_messages(spark, path=stream_path(root, "messages")))
+    return streams.drain(spark, stream, "arbitrage-average-stream")
+
+
+def arbitrage_values_stream(spark: SparkSession, root: str) -> DataFrame:
+    stream = streams.arbitrage_values_stream(
+        streams.read_messages(spark, path=stream_path(root, "messages")), _routes(spark, root))
+    return streams.drain(spark, stream, "arbitrage-values-stream")
+
+
+def latest_prices_stream(spark: SparkSession, root: str) -> DataFrame:
+    base = scratch_path(spark, "latest-prices")
+    query = streams.maintain_latest_prices(stream_table(spark, root, "prices"), f"{base}/latest_prices",
+                                           f"{base}/checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{base}/latest_prices").select(*streams.LATEST_COLUMNS)
+
+
+def consumer_fanout(spark: SparkSession, root: str) -> DataFrame:
+    """Run the consumer (ticks, premium, route values) once over all landed records.
+
+    Returns one row per output table with its row count.
+    """
+    base = scratch_path(spark, "consumer")
+    tables = streams_consumer.run_consumer(
+        spark, streams.read_messages(spark, path=stream_path(root, "messages")), _routes(spark, root), base)
+    counts = [spark.read.parquet(path).agg(F.count("*").alias("rows")).select(F.lit(name).alias("table"), "rows")
+              for name, path in tables.items()]
+    result = counts[0]
+    for extra in counts[1:]:
+        result = result.unionByName(extra)
+    return result

@@ -210,3 +210,6 @@ SELECT symbol, "timestamp", count(*) AS exchanges,
        (max(price) - min(price)) / min(price) * 100 AS spread_percent
 FROM q GROUP BY symbol, "timestamp" HAVING count(*) >= 2
 """
+
+PREMIUM_ALERTS_STREAM_SQL = ("WITH " + _ALERTS_CTE + "\nSELECT * FROM alerts WHERE \"timestamp\" + INTERVAL 3 MINUTE"
+                             " <= (SELECT max(\"timestamp\") - INTERVAL 30 SECOND FROM prices)")

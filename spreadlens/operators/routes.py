@@ -296,3 +296,7 @@ def _wide_sql() -> str:
 
 
 ROUTE_VALUES_WIDE_SQL = _wide_sql()
+
+_CLOSED_BUCKETS = "\"timestamp\" + INTERVAL 5 SECOND <= (SELECT max(\"timestamp\") - INTERVAL 30 SECOND FROM prices)"
+
+ROUTE_PROFIT_STREAM_SQL = ROUTE_PROFIT_SQL + "\nWHERE " + _CLOSED_BUCKETS

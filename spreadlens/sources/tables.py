@@ -16,9 +16,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(table_path(root, name))
 
 
+def stream_path(root: str, name: str) -> str:
+    """Glob that a file stream source can watch, whether the table is one file or a folder."""
+    return table_path(root, name) + "*"
+
+
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a stored table as a stream of newly landed Parquet files."""
     reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(table_path(root, name))
+    return reader.parquet(stream_path(root, name))

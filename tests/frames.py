@@ -31,7 +31,7 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
 
 
 def _scalar(value):
-    if value is None:
+    if value is None or value is pd.NA or value is pd.NaT:
         return None
     if isinstance(value, float) and math.isnan(value):
         return None

@@ -3,71 +3,80 @@
 Text is parsed once into a VARIANT with ``try_parse_json``, which rejects malformed text,
 NaN tokens and repeated keys. The parser tolerates trailing text after a complete value, so
 containers are additionally required to end with their closing bracket.
+
+Extraction is staged over DataFrames: the VARIANT is one column, each wanted member one
+column, and its kind and text two more. Every expensive expression is then evaluated once
+per row and the generated code stays small enough to compile.
 """
 
-from pyspark.sql import Column
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spreadlens.functions.numbers import finite_or_null, parse_decimal_text
 
-_NUMBER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+_NUMBER_KIND = r"\A(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\))\z"
+
+
+def starts_object(text: Column) -> Column:
+    return text.rlike(r"\A\s*\{")
+
+
+def starts_array(text: Column) -> Column:
+    return text.rlike(r"\A\s*\[")
 
 
 def parse_json(text: Column) -> Column:
     """VARIANT of ``text`` when it is one complete JSON value, else null."""
     whole = (
-        F.when(text.rlike(r"\A\s*\{"), text.rlike(r"\}\s*\z"))
-        .when(text.rlike(r"\A\s*\["), text.rlike(r"\]\s*\z"))
+        F.when(starts_object(text), text.rlike(r"\}\s*\z"))
+        .when(starts_array(text), text.rlike(r"\]\s*\z"))
         .otherwise(F.lit(True))
     )
     return F.when(whole, F.try_parse_json(text))
 
 
-def json_kind(value: Column) -> Column:
-    """Kind of a VARIANT: object, array, string, number, boolean, null; null when absent."""
-    schema = F.schema_of_variant(value)
-    return (
-        F.when(value.isNull(), F.lit(None).cast("string"))
-        .when(schema.startswith("OBJECT"), F.lit("object"))
-        .when(schema.startswith("ARRAY"), F.lit("array"))
-        .when(schema == "STRING", F.lit("string"))
-        .when(schema.startswith("DECIMAL") | schema.isin(*_NUMBER_KINDS), F.lit("number"))
-        .when(schema == "BOOLEAN", F.lit("boolean"))
-        .otherwise(F.lit("null"))
-    )
-
-
-def _member(value: Column, path: str) -> Column:
+def member(value: Column, path: str) -> Column:
+    """The member at ``path`` as a VARIANT; null when absent."""
     return F.try_variant_get(value, path, "variant")
 
 
-def is_json_object(value: Column, path: str = "$") -> Column:
-    return F.coalesce(json_kind(_member(value, path)) == "object", F.lit(False))
+def with_members(df: DataFrame, members: Mapping[str, Column]) -> DataFrame:
+    """Add ``<name>_kind`` (schema_of_variant) and ``<name>_text`` for each member expression."""
+    staged = df.select("*", *[expr.alias(f"{name}_member") for name, expr in members.items()])
+    described = []
+    for name in members:
+        m = F.col(f"{name}_member")
+        described += [F.schema_of_variant(m).alias(f"{name}_kind"),
+                      F.try_variant_get(m, "$", "string").alias(f"{name}_text")]
+    return staged.select(*df.columns, *described)
 
 
-def is_json_array_of_objects(value: Column) -> Column:
-    """True when the value is an array whose first element is an object."""
-    return F.coalesce(json_kind(_member(value, "$[0]")) == "object", F.lit(False)) & (
-        json_kind(value) == "array"
-    )
+def is_number_kind(kind: Column) -> Column:
+    return F.coalesce(kind.rlike(_NUMBER_KIND), F.lit(False))
 
 
-def json_text(value: Column, path: str) -> Column:
-    """A JSON string's text; other JSON values as their JSON text; null when missing or null."""
-    return F.try_variant_get(value, path, "string")
+def is_object_kind(kind: Column) -> Column:
+    return F.coalesce(kind.startswith("OBJECT"), F.lit(False))
 
 
-def json_number(value: Column, path: str, strings: bool = True) -> Column:
-    """A member read as a finite double.
+def number_of(name: str, strings: bool = True) -> Column:
+    """Member ``name`` (staged by :func:`with_members`) read as a finite double.
 
-    JSON numbers are taken as they are, converted from their exact decimal text so the
-    result is correctly rounded. With ``strings``, a JSON string that follows the decimal
-    float grammar is parsed too. Every other value, and a non-finite result, gives null.
+    JSON numbers are converted from their exact decimal text, so the result is correctly
+    rounded. With ``strings``, a JSON string following the decimal float grammar is parsed
+    too. Every other value, and a non-finite result, gives null.
     """
-    member = _member(value, path)
-    kind = json_kind(member)
-    text = F.try_variant_get(member, "$", "string")
-    number = F.when(kind == "number", text.try_cast("double"))
+    kind, text = F.col(f"{name}_kind"), F.col(f"{name}_text")
+    number = F.when(is_number_kind(kind), text.try_cast("double"))
     if strings:
-        number = number.when(kind == "string", parse_decimal_text(text))
+        number = number.when(kind == "STRING", parse_decimal_text(text))
     return finite_or_null(number)
+
+
+def text_of(name: str) -> Column:
+    """A JSON string's text; other JSON values as their JSON text; null when missing or null."""
+    return F.col(f"{name}_text")

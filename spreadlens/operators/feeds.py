@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spreadlens.functions import (
-    finite_or_null, is_json_array_of_objects, is_json_object, json_kind, json_number, parse_json,
+    finite_or_null, is_number_kind, is_object_kind, member, number_of, parse_json, starts_array, starts_object, with_members,
 )
 from spreadlens.functions.numbers import FLOAT_GRAMMAR
 from spreadlens.operators.dimensions import EXCHANGES, RATE_MARKET, broadcast_bounded, symbol_lookup
@@ -78,49 +78,52 @@ def _by_exchange(values: dict[str, Column]) -> Column:
     return expr
 
 
-def _shape_ok(v: Column) -> Column:
-    return _by_exchange({
-        "Binance": is_json_object(v),
-        "Kucoin": is_json_object(v) & is_json_object(v, "$.data"),
-        "Upbit": is_json_array_of_objects(v),
-        "Bithumb": is_json_array_of_objects(v),
-    })
-
-
-def _raw_value(v: Column, name: str) -> Column:
-    values = {}
-    for exchange, fields in FEED_FIELDS.items():
-        if name in fields:
-            values[exchange] = json_number(v, f"{FEED_ROOTS[exchange]}.{fields[name]}")
-    return _by_exchange(values) if values else F.lit(None).cast("double")
-
-
 def parse_responses(responses: DataFrame) -> DataFrame:
     """Map-side parse of every response row (no shuffle).
 
     Adds ``is_rate`` (a KRW-USDT rate row), ``rate`` (its usable KRW per USDT),
     ``early_reason`` (the first reject reason decided by the row alone) and the raw ticker
-    values of the row's exchange, read by the strict number grammar.
+    values of the row's exchange, read by the strict number grammar. The body is parsed
+    once; each ticker field is then read from the path of the row's own exchange.
     """
-    v = parse_json(F.col("body"))
-    parsed = responses.select(
-        "poll_id", "exchange_name", "market", "fetched_at",
+    body = F.col("body")
+    base = responses.select(
+        "poll_id", "exchange_name", "market", "fetched_at", "body",
         F.col("body").isNotNull().alias("has_body"),
-        v.alias("v"),
+        starts_object(body).alias("is_object"),
+        starts_array(body).alias("is_array"),
     )
-    rate = json_number(F.col("v"), "$[0].trade_price")
+    parsed = base.withColumn("v", parse_json(body)).drop("body")
+    v = F.col("v")
+    shaped = parsed.withColumn("record_kind", F.schema_of_variant(_by_exchange({
+        "Kucoin": member(v, "$.data"), "Upbit": member(v, "$[0]"), "Bithumb": member(v, "$[0]"),
+        "Binance": F.lit(None).cast("variant")}))).withColumn(
+        "rate_source", F.when(F.col("is_array"), member(v, "$[0].trade_price")))
+    members = {"rate": F.col("rate_source")}
+    for name in _RAW_VALUES:
+        paths = {ex: member(v, f"{FEED_ROOTS[ex]}.{fields[name]}") for ex, fields in FEED_FIELDS.items()
+                 if name in fields}
+        members[name] = _by_exchange(paths)
+    staged = with_members(shaped, members)
+    shape_ok = _by_exchange({
+        "Binance": F.col("is_object"),
+        "Kucoin": F.col("is_object") & is_object_kind(F.col("record_kind")),
+        "Upbit": F.col("is_array") & is_object_kind(F.col("record_kind")),
+        "Bithumb": F.col("is_array") & is_object_kind(F.col("record_kind")),
+    })
     early = (
         F.when(~F.coalesce(F.col("exchange_name").isin(*EXCHANGES), F.lit(False)), F.lit("unknown_exchange"))
         .when(~F.col("has_body"), F.lit("fetch_failed"))
         .when(F.col("v").isNull(), F.lit("not_json"))
-        .when(~_shape_ok(F.col("v")), F.lit("bad_shape"))
+        .when(~F.coalesce(shape_ok, F.lit(False)), F.lit("bad_shape"))
     )
-    return parsed.select(
+    rate = number_of("rate")
+    return staged.select(
         "poll_id", "exchange_name", "market", "fetched_at", "has_body",
         _is_rate_market(F.col("market")).alias("is_rate"),
-        F.when(json_kind(F.col("v")) == "array", F.when(rate > 0, rate)).alias("rate"),
+        F.when(rate > 0, rate).alias("rate"),
         early.alias("early_reason"),
-        *[_raw_value(F.col("v"), name).alias(name) for name in _RAW_VALUES],
+        *[number_of(name).alias(name) for name in _RAW_VALUES],
     )
 
 
@@ -275,13 +278,12 @@ def _literal_number(text: Column) -> Column:
     )
 
 
-def _literal_field_value(member: Column) -> Column:
-    kind = json_kind(member)
-    text = F.try_variant_get(member, "$", "string")
+def _literal_field_value(name: str) -> Column:
+    kind, text = F.col(f"{name}_kind"), F.col(f"{name}_text")
     return (
-        F.when(kind == "number", finite_or_null(text.try_cast("double")))
-        .when((kind == "string") & text.rlike(FLOAT_GRAMMAR), finite_or_null(text.try_cast("double")))
-        .when((kind == "string") & text.rlike(_SPECIAL_NUMBER), F.lit(None).cast("double"))
+        F.when(is_number_kind(kind), finite_or_null(text.try_cast("double")))
+        .when((kind == "STRING") & text.rlike(FLOAT_GRAMMAR), finite_or_null(text.try_cast("double")))
+        .when((kind == "STRING") & text.rlike(_SPECIAL_NUMBER), F.lit(None).cast("double"))
         .otherwise(F.lit(0.0))
     )
 
@@ -294,15 +296,14 @@ def coerce_numerics(responses: DataFrame, literal: bool = False) -> DataFrame:
     null because they cannot be sent on.
     """
     binance = responses.filter(F.col("exchange_name") == "Binance")
-    v = parse_json(F.col("body"))
-    rows = binance.select("poll_id", "market", v.alias("v")).filter(is_json_object(F.col("v")))
-    distinct = rows.dropDuplicates(["poll_id", "market"])
+    rows = binance.select("poll_id", "market", F.when(starts_object(F.col("body")), parse_json(F.col("body"))).alias("v"))
+    distinct = rows.filter(F.col("v").isNotNull()).dropDuplicates(["poll_id", "market"])
+    staged = with_members(distinct, {field: member(F.col("v"), f"$.{field}") for field in _BINANCE_FIELD_ORDER})
     entries = []
     for field in _BINANCE_FIELD_ORDER:
-        member = F.try_variant_get(F.col("v"), f"$.{field}", "variant")
-        value = _literal_field_value(member) if literal else json_number(F.col("v"), f"$.{field}")
+        value = _literal_field_value(field) if literal else number_of(field)
         entries.append(F.struct(F.lit(field).alias("field"), value.alias("value")))
-    return distinct.select("poll_id", "market", F.inline(F.array(*entries)))
+    return staged.select("poll_id", "market", F.inline(F.array(*entries)))
 
 
 def _lenient_json_ok(body: Column) -> Column:
@@ -319,20 +320,17 @@ def _lenient_json_ok(body: Column) -> Column:
     return F.try_parse_json(body).isNotNull() | whole
 
 
-def _literal_record(body: Column, exchange: str) -> Column:
-    """The exchange's ticker record as a struct of field texts, read leniently."""
-    fields = FEED_FIELDS[exchange]
-    schema = ", ".join(f"`{name}` string" for name in fields.values())
+def _record_text(body: Column, exchange: Column, is_rate: Column) -> Column:
+    """JSON text of the ticker record: the body, its ``data`` member or its first element."""
     opts = {"allowNonNumericNumbers": "false"}
-    if exchange == "Binance":
-        text = F.when(body.rlike(r"\A\s*\{"), body)
-    elif exchange == "Kucoin":
-        text = F.from_json(F.when(body.rlike(r"\A\s*\{"), body), "data string", opts)["data"]
-        text = F.when(text.rlike(r"\A\s*\{"), text)
-    else:
-        first = F.get(F.from_json(F.when(body.rlike(r"\A\s*\["), body), "array<string>", opts), 0)
-        text = F.when(first.rlike(r"\A\s*\{"), first)
-    return F.from_json(text, schema, opts)
+    data = F.from_json(F.when(starts_object(body), body), "data string", opts)["data"]
+    first = F.get(F.from_json(F.when(starts_array(body), body), "array<string>", opts), 0)
+    text = (
+        F.when(is_rate | exchange.isin("Upbit", "Bithumb"), first)
+        .when(exchange == "Kucoin", data)
+        .when(exchange == "Binance", body)
+    )
+    return F.when(starts_object(text), text)
 
 
 def normalize_feeds_literal(responses: DataFrame, markets: DataFrame) -> DataFrame:
@@ -340,25 +338,25 @@ def normalize_feeds_literal(responses: DataFrame, markets: DataFrame) -> DataFra
 
     Responses that are not JSON, or Bithumb quotes whose rate response is not JSON, give
     no tick; an error body gives an all-zero tick and a zero rate gives null prices.
+    Repeated keys are read leniently, the last value winning.
     """
-    rows = responses.filter(F.col("exchange_name").isin(*EXCHANGES))
-    body = F.col("body")
-    ok = F.coalesce(_lenient_json_ok(body), F.lit(False))
+    rows = responses.filter(F.col("exchange_name").isin(*EXCHANGES)).select(
+        "poll_id", "exchange_name", "market", "fetched_at", "body",
+        _is_rate_market(F.col("market")).alias("is_rate"))
+    valid = rows.withColumn("ok", F.coalesce(_lenient_json_ok(F.col("body")), F.lit(False))).filter("ok")
+    texts = valid.withColumn("record_text", _record_text(F.col("body"), F.col("exchange_name"), F.col("is_rate")))
+    names = sorted({path for fields in FEED_FIELDS.values() for path in fields.values()})
+    schema = ", ".join(f"`{name}` string" for name in names)
+    records = texts.withColumn("record", F.from_json(F.col("record_text"), schema, {"allowNonNumericNumbers": "false"}))
     raw = {}
     for name in _RAW_VALUES:
-        values = {}
-        for exchange, fields in FEED_FIELDS.items():
-            if name in fields:
-                text = _literal_record(body, exchange)[fields[name]]
-                values[exchange] = F.coalesce(_literal_number(text), F.lit(0.0))
-        raw[name] = _by_exchange(values) if values else F.lit(0.0)
-    rate_text = F.get(F.from_json(F.when(body.rlike(r"\A\s*\["), body), "array<string>"), 0)
-    rate_field = F.from_json(F.when(rate_text.rlike(r"\A\s*\{"), rate_text), "trade_price string")["trade_price"]
-    parsed = rows.filter(ok).select(
-        "poll_id", "exchange_name", "market", "fetched_at",
-        _is_rate_market(F.col("market")).alias("is_rate"),
-        F.coalesce(_literal_number(rate_field), F.lit(0.0)).alias("rate"),
-        *[F.coalesce(raw[name], F.lit(0.0)).alias(name) for name in _RAW_VALUES],
+        values = {ex: F.coalesce(_literal_number(F.col("record")[fields[name]]), F.lit(0.0))
+                  for ex, fields in FEED_FIELDS.items() if name in fields}
+        raw[name] = F.coalesce(_by_exchange(values), F.lit(0.0))
+    parsed = records.select(
+        "poll_id", "exchange_name", "market", "fetched_at", "is_rate",
+        F.coalesce(_literal_number(F.col("record")["trade_price"]), F.lit(0.0)).alias("rate"),
+        *[raw[name].alias(name) for name in _RAW_VALUES],
     )
     by_poll = parsed.repartition("poll_id").dropDuplicates(["poll_id", "market"])
     rates = by_poll.filter(F.col("is_rate")).groupBy("poll_id").agg(F.first("rate").alias("fx"))

@@ -204,7 +204,7 @@ v AS (
 )
 SELECT symbol, exchange_pair, profit_value, "timestamp" FROM (
   SELECT *, row_number() OVER (PARTITION BY symbol, exchange_pair, "timestamp"
-                               ORDER BY exchange_name ASC NULLS LAST) AS rn FROM v
+                               ORDER BY exchange_name IS NULL, exchange_name) AS rn FROM v
 ) WHERE rn = 1
 """
 
@@ -217,7 +217,7 @@ v AS (
 d AS (
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY symbol, exchange_pair, "timestamp"
-                                 ORDER BY exchange_name ASC NULLS LAST) AS rn FROM v
+                                 ORDER BY exchange_name IS NULL, exchange_name) AS rn FROM v
   ) WHERE rn = 1
 )
 SELECT symbol, "timestamp",

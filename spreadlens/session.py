@@ -33,8 +33,10 @@ def build_session(master: str = "local[*]", app_name: str = "spreadlens",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none, as in local tests, a fresh folder is made and registered
-    as the checkpoint folder, so every later call in this session uses the same one.
+    When the session names none and runs in local mode, as in tests, a fresh folder is
+    made and registered as the checkpoint folder, so every later call in this session uses
+    the same one. On a cluster a machine-local folder would be invisible to the executors
+    and lost with its host, so a missing setting is an error there.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -43,6 +45,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     local = tempfile.mkdtemp(prefix="spreadlens-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")

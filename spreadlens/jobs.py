@@ -26,7 +26,7 @@ def _prices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _usable(spark: SparkSession, root: str) -> DataFrame:
-    return tk.usable_ticks(_prices(spark, root))
+    return tk.usable_prices(_prices(spark, root))
 
 
 def _routes(spark: SparkSession, root: str) -> DataFrame:
@@ -124,7 +124,7 @@ def route_values_all_assets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedup_routes(spark: SparkSession, root: str) -> DataFrame:
-    return rt.dedup_routes(route_values(spark, root))
+    return rt.stored_route_values(_prices(spark, root), _routes(spark, root))
 
 
 def route_series(spark: SparkSession, root: str) -> DataFrame:
@@ -324,7 +324,7 @@ def jdbc_append_prices(spark: SparkSession, root: str, url: str | None = None) -
         url = f"jdbc:derby:memory:spreadlens_{uuid.uuid4().hex[:12]};create=true"
     sink = sinks.JdbcBatchSink(spark, url, "crypto_prices", TICK_TABLE_COLUMNS)
     sink.create()
-    ticks = _usable(spark, root).select(*[name for name, _ in TICK_TABLE_COLUMNS], "seq")
+    ticks = tk.usable_ticks(_prices(spark, root)).select(*[name for name, _ in TICK_TABLE_COLUMNS], "seq")
     for batch_id, part in enumerate(_arrival_batches(ticks, 4)):
         sink.append(part, batch_id)
     return sink.read().select(*[name for name, _ in TICK_TABLE_COLUMNS])

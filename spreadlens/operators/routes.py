@@ -94,6 +94,25 @@ def dedup_routes(values: DataFrame) -> DataFrame:
     ).select("symbol", "exchange_pair", "profit_value", "timestamp")
 
 
+def stored_route_values(prices: DataFrame, routes: DataFrame) -> DataFrame:
+    """The stored fee-cost value per (symbol, exchange_pair, timestamp), straight from ticks.
+
+    Equal to :func:`dedup_routes` over :func:`route_values`: every route of a symbol sees
+    the same candidate ticks, so the winning tick (smallest exchange name, null last, then
+    first arrival) is chosen once per (symbol, bucket) in one aggregation that also does
+    the first-arrival dedup, and only then meets its routes.
+    """
+    usable = prices.filter(is_usable_price(F.col("price")))
+    rank = F.struct(F.col("exchange_name").isNull(), F.col("exchange_name"), F.col("seq"))
+    chosen = usable.groupBy("symbol", "timestamp").agg(F.min_by("price", rank).alias("price"))
+    terms = broadcast_bounded(routes.select("symbol", "exchange_pair", "buy_keep", "withdraw_fee", "sell_keep"))
+    return chosen.join(terms, "symbol").select(
+        "symbol", "exchange_pair",
+        fee_cost(F.col("price"), F.col("buy_keep"), F.col("withdraw_fee"), F.col("sell_keep")).alias("profit_value"),
+        "timestamp",
+    )
+
+
 def route_series(stored: DataFrame) -> DataFrame:
     """The four dashboard routes side by side per symbol and 5-second time."""
     cols = [

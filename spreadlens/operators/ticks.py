@@ -43,6 +43,19 @@ def usable_ticks(prices: DataFrame) -> DataFrame:
     return dedup_ticks(prices.filter(is_usable_price(F.col("price"))))
 
 
+def usable_prices(prices: DataFrame) -> DataFrame:
+    """Usable ticks narrowed to (seq, symbol, exchange_name, price, timestamp).
+
+    Same rows as :func:`usable_ticks` for jobs that only need the price. Both aggregates
+    (smallest seq, price at the smallest seq) have fixed-width buffers, so Spark runs a
+    hash aggregation with a map-side partial stage instead of sorting whole rows.
+    """
+    rows = prices.filter(is_usable_price(F.col("price")))
+    return rows.groupBy(*TICK_KEY).agg(
+        F.min("seq").alias("seq"), F.min_by("price", "seq").alias("price"),
+    ).select("seq", "symbol", "exchange_name", "price", "timestamp")
+
+
 def filter_venues(prices: DataFrame, exchanges: Sequence[str] = EXCHANGES) -> DataFrame:
     """Ticks of the named exchanges, exactly spelled, tagged with their venue group.
 

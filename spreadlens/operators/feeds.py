@@ -13,7 +13,7 @@ anything unparseable as 0.0 and so emitted all-zero ticks for error bodies.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadlens.functions import (
@@ -131,13 +131,15 @@ def pair_rates(parsed: DataFrame, keep_rate_rows: bool = False) -> DataFrame:
     """Remove landed copies and attach to each row the usable rate of its poll.
 
     Copies share (poll_id, market), and a quote shares ``poll_id`` with its rate, so one
-    hash partitioning on ``poll_id`` serves the copy removal, the per-poll rate and the
-    join; polls hold a handful of rows, so no key can be hot.
+    hash partitioning on ``poll_id`` serves the copy removal and the per-poll rate, which
+    a window over the poll attaches without a second scan, parse or shuffle. A poll is one
+    adapter call (a quote and at most its rate fetch, plus landed copies), so no key can
+    be hot.
     """
     by_poll = parsed.repartition("poll_id").dropDuplicates(["poll_id", "market"])
-    rates = by_poll.filter(F.col("is_rate")).groupBy("poll_id").agg(F.max("rate").alias("fx"))
-    rows = by_poll if keep_rate_rows else by_poll.filter(~F.col("is_rate"))
-    return rows.join(rates, "poll_id", "left")
+    poll_rate = F.max(F.when(F.col("is_rate"), F.col("rate"))).over(Window.partitionBy("poll_id"))
+    rows = by_poll.withColumn("fx", poll_rate)
+    return rows if keep_rate_rows else rows.filter(~F.col("is_rate"))
 
 
 def _ticks_from_raw(df: DataFrame) -> DataFrame:

@@ -27,3 +27,27 @@ def test_stored_route_values_equals_dedup_of_route_values(spark, mid_root):
         fused = routes.stored_route_values(prices, fee_routes).toPandas()
         stepwise = routes.dedup_routes(routes.route_values(ticks.usable_ticks(prices), fee_routes)).toPandas()
         assert_same_rows(fused, stepwise)
+
+
+def test_premium_quantiles_within_rank_error(spark, mid_root):
+    import math
+
+    from spreadlens import jobs
+    from spreadlens.operators.premium import PREMIUM_SQL
+    from tests.conftest import TABLES
+    from tests.frames import duck_connection
+
+    for root in (_odd_root(), mid_root):
+        got = jobs.premium_quantiles(spark, root).toPandas().set_index("symbol")
+        windows = duck_connection(root, TABLES).execute(PREMIUM_SQL).fetchdf()
+        assert set(got.index) == set(windows["symbol"])
+        for symbol, rows in windows.groupby("symbol"):
+            values = sorted(rows["profit_percent"])
+            n = len(values)
+            assert got.loc[symbol, "windows"] == n
+            for q, col in ((0.05, "p05"), (0.5, "p50"), (0.95, "p95")):
+                target = math.ceil(q * n)
+                allowed = max(1.0, 0.01 * n)
+                value = got.loc[symbol, col]
+                ranks = [r for r, v in enumerate(values, start=1) if math.isclose(v, value, rel_tol=1e-9, abs_tol=1e-12)]
+                assert any(abs(r - target) <= allowed for r in ranks), (symbol, q, got.loc[symbol, col])

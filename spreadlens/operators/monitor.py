@@ -86,6 +86,22 @@ def price_bars(ticks: DataFrame) -> DataFrame:
     )
 
 
+def join_same_market_day(rows: DataFrame, per_day: DataFrame, keys=("symbol", "exchange_name", "day")) -> DataFrame:
+    """Left join of ``rows`` to a per-(market, day) table, a null exchange name matching itself.
+
+    Null exchange names are a market of their own, so a plain equi-join, which never
+    matches null keys, would drop their context. The per-day table has one row per market
+    and day and is broadcast after a size check.
+    """
+    renamed = per_day.select(*[F.col(c).alias(f"_day_{c}") if c in keys else F.col(c) for c in per_day.columns])
+    condition = None
+    for k in keys:
+        term = rows[k].eqNullSafe(renamed[f"_day_{k}"])
+        condition = term if condition is None else condition & term
+    joined = rows.join(broadcast_bounded(renamed), condition, "left")
+    return joined.drop(*[f"_day_{k}" for k in keys])
+
+
 def feed_gaps(prices: DataFrame, max_gap_seconds: int = 60) -> DataFrame:
     """Stretches longer than ``max_gap_seconds`` between consecutive ticks of a market.
 
@@ -105,7 +121,7 @@ def feed_gaps(prices: DataFrame, max_gap_seconds: int = 60) -> DataFrame:
     ).select(*market, "day", "prev_day_last")
     in_day = Window.partitionBy(*market, "day").orderBy("timestamp")
     previous = F.coalesce(F.lag("timestamp").over(in_day), F.col("prev_day_last"))
-    with_prev = stamps.join(prev_day_last, [*market, "day"], "left").withColumn("gap_start", previous)
+    with_prev = join_same_market_day(stamps, prev_day_last).withColumn("gap_start", previous)
     seconds = (F.unix_micros("timestamp") - F.unix_micros("gap_start")) / F.lit(_MICROS)
     return (
         with_prev.filter(F.col("gap_start").isNotNull())

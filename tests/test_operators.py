@@ -51,3 +51,24 @@ def test_premium_quantiles_within_rank_error(spark, mid_root):
                 value = got.loc[symbol, col]
                 ranks = [r for r, v in enumerate(values, start=1) if math.isclose(v, value, rel_tol=1e-9, abs_tol=1e-12)]
                 assert any(abs(r - target) <= allowed for r in ranks), (symbol, q, got.loc[symbol, col])
+
+
+def test_feed_gaps_across_midnight_with_null_exchange(spark):
+    import datetime
+
+    import pandas as pd
+
+    from spreadlens.operators.monitor import feed_gaps
+    from spreadlens.schemas import PRICES
+
+    day_end = datetime.datetime(2026, 3, 2, 23, 59, 30, tzinfo=datetime.timezone.utc)
+    rows = []
+    for seq, (exchange, offset) in enumerate([(None, 0), (None, 90), ("Upbit", 0), ("Upbit", 45), ("Upbit", 200)]):
+        rows.append((seq, "BTC", exchange, None, None, None, 100.0, None, None, None,
+                     day_end + datetime.timedelta(seconds=offset)))
+    got = feed_gaps(spark.createDataFrame(rows, PRICES), max_gap_seconds=60).toPandas()
+    expected = pd.DataFrame([
+        ("BTC", None, day_end, day_end + datetime.timedelta(seconds=90), 90),
+        ("BTC", "Upbit", day_end + datetime.timedelta(seconds=45), day_end + datetime.timedelta(seconds=200), 155),
+    ], columns=["symbol", "exchange_name", "gap_start", "gap_end", "gap_seconds"])
+    assert_same_rows(got, expected)

@@ -157,6 +157,10 @@ def feed_gaps(spark: SparkSession, root: str) -> DataFrame:
     return monitor.feed_gaps(_prices(spark, root), max_gap_seconds=60)
 
 
+def stale_quotes(spark: SparkSession, root: str) -> DataFrame:
+    return monitor.stale_quotes(_usable(spark, root), min_ticks=3)
+
+
 def exchange_spread(spark: SparkSession, root: str) -> DataFrame:
     return monitor.exchange_spread(_prices(spark, root))
 

@@ -131,6 +131,44 @@ def feed_gaps(prices: DataFrame, max_gap_seconds: int = 60) -> DataFrame:
     )
 
 
+def stale_quotes(ticks: DataFrame, min_ticks: int = 3) -> DataFrame:
+    """Runs of at least ``min_ticks`` consecutive usable ticks of a market at one unchanged price.
+
+    A feed that keeps answering with the same last price is frozen, not quiet, and unlike a
+    gap it still looks alive. Runs are found as islands without ordering any market's
+    whole history in one task: ticks are ordered within (market, UTC day), each day's
+    first tick is compared with the previous day's last price, and a small per-day table
+    turns each day's count of price changes into a running offset, so every tick gets a
+    global run number. Runs may span days; a final aggregate per run does not care where.
+    """
+    market = ["symbol", "exchange_name"]
+    rows = ticks.select(*market, "price", "timestamp", utc_date(F.col("timestamp")).alias("day"))
+    day_last = rows.groupBy(*market, "day").agg(F.max_by("price", "timestamp").alias("day_last_price"))
+    prev_day = day_last.withColumn(
+        "prev_day_price", F.lag("day_last_price").over(Window.partitionBy(*market).orderBy("day"))
+    ).select(*market, "day", "prev_day_price")
+    in_day = Window.partitionBy(*market, "day").orderBy("timestamp")
+    previous = F.coalesce(F.lag("price").over(in_day), F.col("prev_day_price"))
+    changed = F.when(previous.isNull() | (F.col("price") != previous), 1).otherwise(0)
+    flagged = join_same_market_day(rows, prev_day).withColumn("changed", changed)
+    flagged = flagged.withColumn("run_in_day", F.sum("changed").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
+    day_offsets = flagged.groupBy(*market, "day").agg(F.sum("changed").alias("day_changes")).withColumn(
+        "offset",
+        F.coalesce(F.sum("day_changes").over(
+            Window.partitionBy(*market).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    ).select(*market, "day", "offset")
+    numbered = join_same_market_day(flagged, day_offsets).withColumn("run", F.col("offset") + F.col("run_in_day"))
+    runs = numbered.groupBy(*market, "run").agg(
+        F.first("price").alias("price"),
+        F.min("timestamp").alias("run_start"),
+        F.max("timestamp").alias("run_end"),
+        F.count("*").alias("ticks"),
+    )
+    seconds = ((F.unix_micros("run_end") - F.unix_micros("run_start")) / F.lit(_MICROS)).cast("long")
+    return runs.filter(F.col("ticks") >= F.lit(min_ticks)).select(
+        *market, "price", "run_start", "run_end", "ticks", seconds.alias("stale_seconds"))
+
+
 def exchange_spread(prices: DataFrame) -> DataFrame:
     """Highest and lowest price among the four exchanges per symbol and 5-second time.
 
@@ -229,3 +267,19 @@ FROM q GROUP BY symbol, "timestamp" HAVING count(*) >= 2
 
 PREMIUM_ALERTS_STREAM_SQL = ("WITH " + _ALERTS_CTE + "\nSELECT * FROM alerts WHERE \"timestamp\" + INTERVAL 3 MINUTE"
                              " <= (SELECT max(\"timestamp\") - INTERVAL 30 SECOND FROM prices)")
+
+STALE_QUOTES_SQL = "WITH " + USABLE_TICKS_CTE + """,
+f AS (
+  SELECT *, CASE WHEN price = lag(price) OVER (PARTITION BY symbol, exchange_name ORDER BY "timestamp")
+                 THEN 0 ELSE 1 END AS changed
+  FROM usable
+),
+r AS (
+  SELECT *, sum(changed) OVER (PARTITION BY symbol, exchange_name ORDER BY "timestamp"
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM f
+)
+SELECT symbol, exchange_name, any_value(price) AS price, min("timestamp") AS run_start, max("timestamp") AS run_end,
+       count(*) AS ticks, CAST((epoch_us(max("timestamp")) - epoch_us(min("timestamp"))) / 1000000 AS BIGINT) AS stale_seconds
+FROM r GROUP BY symbol, exchange_name, run HAVING count(*) >= 3
+"""

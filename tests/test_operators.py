@@ -72,3 +72,23 @@ def test_feed_gaps_across_midnight_with_null_exchange(spark):
         ("BTC", "Upbit", day_end + datetime.timedelta(seconds=45), day_end + datetime.timedelta(seconds=200), 155),
     ], columns=["symbol", "exchange_name", "gap_start", "gap_end", "gap_seconds"])
     assert_same_rows(got, expected)
+
+
+def test_stale_quotes_run_spans_midnight(spark):
+    import datetime
+
+    import pandas as pd
+
+    from spreadlens.operators.monitor import stale_quotes
+    from spreadlens.schemas import PRICES
+
+    start = datetime.datetime(2026, 3, 2, 23, 59, 50, tzinfo=datetime.timezone.utc)
+    prices = [101.0, 100.0, 100.0, 100.0, 100.0, 102.0, 100.0, 100.0]
+    rows = [(seq, "ETH", exchange, None, None, None, price, None, None, None, start + datetime.timedelta(seconds=5 * i))
+            for exchange in (None, "Bithumb") for i, price in enumerate(prices) for seq in [len(prices) * (exchange is None) + i]]
+    ticks = spark.createDataFrame(rows, PRICES).select("seq", "symbol", "exchange_name", "price", "timestamp")
+    got = stale_quotes(ticks, min_ticks=3).toPandas()
+    run = ("ETH", 100.0, start + datetime.timedelta(seconds=5), start + datetime.timedelta(seconds=20), 4, 15)
+    expected = pd.DataFrame([(run[0], ex, *run[1:]) for ex in (None, "Bithumb")],
+                            columns=["symbol", "exchange_name", "price", "run_start", "run_end", "ticks", "stale_seconds"])
+    assert_same_rows(got, expected)

@@ -24,6 +24,7 @@ CASES = {
     "market_overview": (jobs.market_overview, monitor.MARKET_OVERVIEW_SQL),
     "price_bars": (jobs.price_bars, monitor.PRICE_BARS_SQL),
     "feed_gaps": (jobs.feed_gaps, monitor.FEED_GAPS_SQL),
+    "stale_quotes": (jobs.stale_quotes, monitor.STALE_QUOTES_SQL),
     "exchange_spread": (jobs.exchange_spread, monitor.EXCHANGE_SPREAD_SQL),
     "route_fee_table": (jobs.route_fee_table, dimensions.ROUTE_FEE_TABLE_SQL),
     "route_breakeven": (jobs.route_breakeven, routes.ROUTE_BREAKEVEN_SQL),

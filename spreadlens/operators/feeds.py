@@ -130,15 +130,15 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 def pair_rates(parsed: DataFrame, keep_rate_rows: bool = False) -> DataFrame:
     """Remove landed copies and attach to each row the usable rate of its poll.
 
-    Copies share (poll_id, market), and a quote shares ``poll_id`` with its rate, so one
-    hash partitioning on ``poll_id`` serves the copy removal and the per-poll rate, which
-    a window over the poll attaches without a second scan, parse or shuffle. A poll is one
-    adapter call (a quote and at most its rate fetch, plus landed copies), so no key can
-    be hot.
+    Copies share (poll_id, market) and are removed first, by an aggregation with a
+    map-side partial stage, so even a huge group of copies is combined before it is
+    shuffled. A quote shares ``poll_id`` with its rate; once copies are gone a poll holds
+    at most those two rows, and a window over the poll attaches the rate without a second
+    scan or parse.
     """
-    by_poll = parsed.repartition("poll_id").dropDuplicates(["poll_id", "market"])
+    deduped = parsed.dropDuplicates(["poll_id", "market"])
     poll_rate = F.max(F.when(F.col("is_rate"), F.col("rate"))).over(Window.partitionBy("poll_id"))
-    rows = by_poll.withColumn("fx", poll_rate)
+    rows = deduped.withColumn("fx", poll_rate)
     return rows if keep_rate_rows else rows.filter(~F.col("is_rate"))
 
 

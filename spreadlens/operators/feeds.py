@@ -360,7 +360,7 @@ def normalize_feeds_literal(responses: DataFrame, markets: DataFrame) -> DataFra
         F.coalesce(_literal_number(F.col("record")["trade_price"]), F.lit(0.0)).alias("rate"),
         *[raw[name].alias(name) for name in _RAW_VALUES],
     )
-    by_poll = parsed.repartition("poll_id").dropDuplicates(["poll_id", "market"])
+    by_poll = parsed.dropDuplicates(["poll_id", "market"])
     rates = by_poll.filter(F.col("is_rate")).groupBy("poll_id").agg(F.first("rate").alias("fx"))
     quotes = by_poll.filter(~F.col("is_rate")).join(rates, "poll_id", "left")
     quotes = quotes.filter((F.col("exchange_name") != "Bithumb") | F.col("fx").isNotNull())

@@ -92,9 +92,9 @@ def arrival_watermarks(prices: DataFrame, delay_seconds: int = 30,
     partitioned by the range finishes the job.
     """
     tagged, _, _ = _arrival_buckets(prices, rows_per_bucket, max_buckets)
-    # The bucket is a function of seq, so one shuffle serves the copy removal, the
-    # per-range maximum and the window below.
-    tagged = tagged.repartition("bucket").dropDuplicates(["bucket", "seq"])
+    # Copies share seq; they are combined map-side before any shuffle, so a huge group
+    # of copies never reaches one task whole.
+    tagged = tagged.dropDuplicates(["bucket", "seq"])
     per_bucket = tagged.groupBy("bucket").agg(F.max("timestamp").alias("bucket_max"))
     prior = per_bucket.withColumn(
         "prior_max",

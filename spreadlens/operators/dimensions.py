@@ -14,13 +14,13 @@ FOREIGN_EXCHANGES = ("Binance", "Kucoin")
 KOREAN_EXCHANGES = ("Upbit", "Bithumb")
 EXCHANGES = FOREIGN_EXCHANGES + KOREAN_EXCHANGES
 
-# The four transfer routes of the original dashboard, foreign buy leg first.
+# The four transfer routes shown on the dashboard, foreign buy leg first.
 ROUTES = tuple(f"{buy}-{sell}" for buy in FOREIGN_EXCHANGES for sell in KOREAN_EXCHANGES)
 
 # Market code of the KRW per USDT rate that converts Bithumb's KRW quotes.
 RATE_MARKET = "KRW-USDT"
 
-# Fee schedule hard-coded in the legacy consumer, used only by the literal fee-cost
+# Fixed fee schedule of the legacy fee-cost formula, used only by the literal fee-cost
 # formulas: trade fee rate per exchange, and withdrawal fee in coins per (exchange, asset).
 LEGACY_TRADE_FEE_RATES = {"Binance": 0.001, "Kucoin": 0.001, "Upbit": 0.0005, "Bithumb": 0.0025}
 LEGACY_WITHDRAW_FEES = {

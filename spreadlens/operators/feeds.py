@@ -7,8 +7,8 @@ landed copies and pairs each Bithumb KRW quote with the KRW-USDT rate fetched in
 adapter call.
 
 Two readings are offered. The strict one (the default) rejects responses that cannot give
-a usable tick and says why. The literal one mirrors the original producer, which read
-anything unparseable as 0.0 and so emitted all-zero ticks for error bodies.
+a usable tick and says why. The literal one zero-fills: anything unparseable reads as 0.0,
+so error bodies become all-zero ticks, as in tick tables written by zero-filling producers.
 """
 
 from __future__ import annotations
@@ -62,7 +62,7 @@ REJECT_REASONS = ("unknown_exchange", "fetch_failed", "not_json", "bad_shape", "
 
 NORMALIZED_COLUMNS = ["poll_id", "market", "symbol", "exchange_name", *TICK_VALUES, "fetched_at"]
 
-# Number words that the original producer's float parser accepted.
+# Number words that a zero-filling float parser accepts: NaN and infinities, any case.
 _SPECIAL_NUMBER = r"(?i)\A[+-]?(nan|inf|infinity)\z"
 
 
@@ -336,7 +336,7 @@ def _record_text(body: Column, exchange: Column, is_rate: Column) -> Column:
 
 
 def normalize_feeds_literal(responses: DataFrame, markets: DataFrame) -> DataFrame:
-    """The original producer's normalisation: unreadable fields become 0.0, never rejects.
+    """Zero-filling normalisation: unreadable fields become 0.0, never rejects.
 
     Responses that are not JSON, or Bithumb quotes whose rate response is not JSON, give
     no tick; an error body gives an all-zero tick and a zero rate gives null prices.

@@ -139,6 +139,10 @@ def best_route(spark: SparkSession, root: str) -> DataFrame:
     return rt.best_route(route_profit(spark, root))
 
 
+def route_profit_episodes(spark: SparkSession, root: str) -> DataFrame:
+    return rt.profit_episodes(route_profit(spark, root))
+
+
 def route_profit_daily(spark: SparkSession, root: str) -> DataFrame:
     return rt.route_profit_daily(route_profit(spark, root))
 

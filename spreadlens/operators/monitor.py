@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spreadlens.functions import floor_time, is_usable_price, utc_date
 from spreadlens.operators.dimensions import EXCHANGES, broadcast_bounded, venue_group
+from spreadlens.operators.islands import join_same_market_day, number_runs, with_previous
 from spreadlens.operators.premium import PREMIUM_WINDOWS_CTE
 from spreadlens.operators.ticks import USABLE_TICKS_CTE
 
@@ -86,22 +87,6 @@ def price_bars(ticks: DataFrame) -> DataFrame:
     )
 
 
-def join_same_market_day(rows: DataFrame, per_day: DataFrame, keys=("symbol", "exchange_name", "day")) -> DataFrame:
-    """Left join of ``rows`` to a per-(market, day) table, a null exchange name matching itself.
-
-    Null exchange names are a market of their own, so a plain equi-join, which never
-    matches null keys, would drop their context. The per-day table has one row per market
-    and day and is broadcast after a size check.
-    """
-    renamed = per_day.select(*[F.col(c).alias(f"_day_{c}") if c in keys else F.col(c) for c in per_day.columns])
-    condition = None
-    for k in keys:
-        term = rows[k].eqNullSafe(renamed[f"_day_{k}"])
-        condition = term if condition is None else condition & term
-    joined = rows.join(broadcast_bounded(renamed), condition, "left")
-    return joined.drop(*[f"_day_{k}" for k in keys])
-
-
 def feed_gaps(prices: DataFrame, max_gap_seconds: int = 60) -> DataFrame:
     """Stretches longer than ``max_gap_seconds`` between consecutive ticks of a market.
 
@@ -135,29 +120,14 @@ def stale_quotes(ticks: DataFrame, min_ticks: int = 3) -> DataFrame:
     """Runs of at least ``min_ticks`` consecutive usable ticks of a market at one unchanged price.
 
     A feed that keeps answering with the same last price is frozen, not quiet, and unlike a
-    gap it still looks alive. Runs are found as islands without ordering any market's
-    whole history in one task: ticks are ordered within (market, UTC day), each day's
-    first tick is compared with the previous day's last price, and a small per-day table
-    turns each day's count of price changes into a running offset, so every tick gets a
-    global run number. Runs may span days; a final aggregate per run does not care where.
+    gap it still looks alive. Runs are islands found per (market, UTC day) and stitched
+    across midnight (:func:`with_previous`, :func:`number_runs`), so no market's whole
+    history is ordered in one task; a run may span days.
     """
     market = ["symbol", "exchange_name"]
-    rows = ticks.select(*market, "price", "timestamp", utc_date(F.col("timestamp")).alias("day"))
-    day_last = rows.groupBy(*market, "day").agg(F.max_by("price", "timestamp").alias("day_last_price"))
-    prev_day = day_last.withColumn(
-        "prev_day_price", F.lag("day_last_price").over(Window.partitionBy(*market).orderBy("day"))
-    ).select(*market, "day", "prev_day_price")
-    in_day = Window.partitionBy(*market, "day").orderBy("timestamp")
-    previous = F.coalesce(F.lag("price").over(in_day), F.col("prev_day_price"))
-    changed = F.when(previous.isNull() | (F.col("price") != previous), 1).otherwise(0)
-    flagged = join_same_market_day(rows, prev_day).withColumn("changed", changed)
-    flagged = flagged.withColumn("run_in_day", F.sum("changed").over(in_day.rowsBetween(Window.unboundedPreceding, 0)))
-    day_offsets = flagged.groupBy(*market, "day").agg(F.sum("changed").alias("day_changes")).withColumn(
-        "offset",
-        F.coalesce(F.sum("day_changes").over(
-            Window.partitionBy(*market).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select(*market, "day", "offset")
-    numbered = join_same_market_day(flagged, day_offsets).withColumn("run", F.col("offset") + F.col("run_in_day"))
+    rows = with_previous(ticks.select(*market, "price", "timestamp"), market, "price")
+    starts = F.when(F.col("previous").isNull() | (F.col("price") != F.col("previous")), 1).otherwise(0)
+    numbered = number_runs(rows.withColumn("starts", starts), market, "starts")
     runs = numbered.groupBy(*market, "run").agg(
         F.first("price").alias("price"),
         F.min("timestamp").alias("run_start"),

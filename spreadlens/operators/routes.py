@@ -16,9 +16,13 @@ from spreadlens.operators.dimensions import (
     EXCHANGES, FOREIGN_EXCHANGES, KOREAN_EXCHANGES, LEGACY_FEE_ASSETS,
     LEGACY_TRADE_FEE_RATES, LEGACY_WITHDRAW_FEES, ROUTES, broadcast_bounded,
 )
+from spreadlens.operators.islands import number_runs, with_previous
 from spreadlens.operators.ticks import USABLE_TICKS_CTE
 
 
+_MICROS = 1_000_000
+
+
 def fee_cost(price: Column, buy_keep: Column, withdraw_fee: Column, sell_keep: Column) -> Column:
     """Legacy per-tick value: ``(price * buy_keep - withdraw_fee) * sell_keep - price``."""
     return (price * buy_keep - withdraw_fee) * sell_keep - price
@@ -183,6 +187,34 @@ def route_profit_daily(profits: DataFrame) -> DataFrame:
     )
 
 
+def profit_episodes(profits: DataFrame, bucket_seconds: int = 5) -> DataFrame:
+    """Stretches of consecutive buckets in which a route's two-price profit stays positive.
+
+    A positive bucket continues an episode when the route's previous positive bucket is
+    exactly one bucket earlier. Episodes are islands per (symbol, route) found the same
+    way as frozen quotes, so a route's whole history is never ordered in one task.
+    """
+    route = ["symbol", "exchange_pair"]
+    positive = profits.filter(F.col("profit_value") > 0).select(*route, "profit_value", "timestamp")
+    rows = with_previous(positive.withColumn("_bucket", F.col("timestamp")), route, "_bucket")
+    step = F.lit(bucket_seconds * _MICROS)
+    follows = F.unix_micros("timestamp") - F.unix_micros("previous") == step
+    starts = F.when(F.col("previous").isNull() | ~follows, 1).otherwise(0)
+    numbered = number_runs(rows.withColumn("starts", starts), route, "starts")
+    episodes = numbered.groupBy(*route, "run").agg(
+        F.min("timestamp").alias("episode_start"),
+        F.max("timestamp").alias("last_bucket"),
+        F.count("*").alias("buckets"),
+        F.max("profit_value").alias("peak_profit"),
+        F.avg("profit_value").alias("avg_profit"),
+    )
+    return episodes.select(
+        *route, "episode_start",
+        F.timestamp_micros(F.unix_micros("last_bucket") + step).alias("episode_end"),
+        "buckets", "peak_profit", "avg_profit",
+    )
+
+
 def route_breakeven(routes: DataFrame) -> DataFrame:
     """The Korean premium in percent at which a route's profit is exactly zero.
 
@@ -319,3 +351,21 @@ ROUTE_VALUES_WIDE_SQL = _wide_sql()
 _CLOSED_BUCKETS = "\"timestamp\" + INTERVAL 5 SECOND <= (SELECT max(\"timestamp\") - INTERVAL 30 SECOND FROM prices)"
 
 ROUTE_PROFIT_STREAM_SQL = ROUTE_PROFIT_SQL + "\nWHERE " + _CLOSED_BUCKETS
+
+PROFIT_EPISODES_SQL = "WITH " + _ROUTE_PROFIT_CTE + """,
+p AS (SELECT * FROM route_profit WHERE profit_value > 0),
+f AS (
+  SELECT *, CASE WHEN epoch_us("timestamp") - epoch_us(lag("timestamp") OVER (
+                   PARTITION BY symbol, exchange_pair ORDER BY "timestamp")) = 5000000 THEN 0 ELSE 1 END AS starts
+  FROM p
+),
+r AS (
+  SELECT *, sum(starts) OVER (PARTITION BY symbol, exchange_pair ORDER BY "timestamp"
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM f
+)
+SELECT symbol, exchange_pair, min("timestamp") AS episode_start,
+       max("timestamp") + INTERVAL 5 SECOND AS episode_end, count(*) AS buckets,
+       max(profit_value) AS peak_profit, avg(profit_value) AS avg_profit
+FROM r GROUP BY symbol, exchange_pair, run
+"""

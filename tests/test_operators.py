@@ -92,3 +92,27 @@ def test_stale_quotes_run_spans_midnight(spark):
     expected = pd.DataFrame([(run[0], ex, *run[1:]) for ex in (None, "Bithumb")],
                             columns=["symbol", "exchange_name", "price", "run_start", "run_end", "ticks", "stale_seconds"])
     assert_same_rows(got, expected)
+
+
+def test_profit_episodes_join_buckets_across_midnight(spark):
+    import datetime
+
+    import pandas as pd
+    from pyspark.sql import types as T
+
+    from spreadlens.operators.routes import profit_episodes
+
+    start = datetime.datetime(2026, 3, 2, 23, 59, 50, tzinfo=datetime.timezone.utc)
+    at = [start + datetime.timedelta(seconds=5 * i) for i in range(7)]
+    # Positive at 0-3 (crossing midnight at step 2), negative at 4, positive at 5 and 6.
+    values = [1.0, 3.0, 2.0, 0.5, -1.0, 4.0, 4.0]
+    schema = T.StructType([T.StructField("symbol", T.StringType()), T.StructField("exchange_pair", T.StringType()),
+                           T.StructField("profit_value", T.DoubleType()), T.StructField("timestamp", T.TimestampType())])
+    profits = spark.createDataFrame([("BTC", "Binance-Upbit", v, t) for v, t in zip(values, at)], schema)
+    got = profit_episodes(profits).toPandas()
+    step = datetime.timedelta(seconds=5)
+    expected = pd.DataFrame([
+        ("BTC", "Binance-Upbit", at[0], at[3] + step, 4, 3.0, 1.625),
+        ("BTC", "Binance-Upbit", at[5], at[6] + step, 2, 4.0, 4.0),
+    ], columns=["symbol", "exchange_pair", "episode_start", "episode_end", "buckets", "peak_profit", "avg_profit"])
+    assert_same_rows(got, expected)

@@ -10,7 +10,7 @@ BATCH_JOBS = [
     "pair_premium", "premium_daily", "top_premiums", "premium_quantiles", "premium_summary", "premium_alerts",
     "alert_episodes", "market_overview", "price_bars", "feed_gaps", "stale_quotes", "exchange_spread",
     "route_fee_table", "route_breakeven", "attach_fees", "route_values_wide", "route_values",
-    "route_values_all_assets", "dedup_routes", "route_series", "route_profit", "best_route", "route_profit_daily",
+    "route_values_all_assets", "dedup_routes", "route_series", "route_profit", "best_route", "route_profit_daily", "route_profit_episodes",
     "normalize_feeds", "normalize_feeds_literal", "normalize_binance", "split_rejects", "attach_fx",
     "krw_usdt_rates", "tracked_markets", "untracked_markets", "canonical_symbols", "coerce_numerics",
     "feed_health", "decode_messages", "stamp_ticks", "undecodable_messages", "encode_messages",

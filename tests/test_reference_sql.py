@@ -37,6 +37,7 @@ CASES = {
     "route_profit": (jobs.route_profit, routes.ROUTE_PROFIT_SQL),
     "best_route": (jobs.best_route, routes.BEST_ROUTE_SQL),
     "route_profit_daily": (jobs.route_profit_daily, routes.ROUTE_PROFIT_DAILY_SQL),
+    "route_profit_episodes": (jobs.route_profit_episodes, routes.PROFIT_EPISODES_SQL),
 }
 
 

@@ -13,21 +13,27 @@ from spreadlens.schemas import PRICE_COLUMNS
 from spreadlens.sources import sinks, wire
 
 
-def tracked_judgements(responses: DataFrame, markets: DataFrame) -> DataFrame:
-    """Judged quote responses of markets in the universe (exchange exact, market any case)."""
+def tracked_judgements(responses: DataFrame, markets: DataFrame, judged: DataFrame | None = None) -> DataFrame:
+    """Judged quote responses of markets in the universe (exchange exact, market any case).
+
+    ``judged`` may pass responses already judged (for instance a staged table), so the
+    bodies are not parsed again.
+    """
     keys = broadcast_bounded(feeds.market_keys(markets).filter(F.col("market_key") != RATE_MARKET))
-    judged = feeds.judged_responses(responses, markets)
+    if judged is None:
+        judged = feeds.judged_responses(responses, markets)
     return judged.join(
         keys, (judged["exchange_name"] == keys["exchange_name"]) & (F.upper(judged["market"]) == keys["market_key"]),
         "left_semi")
 
 
-def responses_to_prices(responses: DataFrame, markets: DataFrame, bucket_seconds: int = 5) -> DataFrame:
+def responses_to_prices(responses: DataFrame, markets: DataFrame, bucket_seconds: int = 5,
+                        judged: DataFrame | None = None) -> DataFrame:
     """Usable ticks of tracked markets, stamped to the poll grid and deduplicated.
 
     ``seq`` is the poll id, so the first fetched tick of a bucket wins.
     """
-    ticks = tracked_judgements(responses, markets).filter(
+    ticks = tracked_judgements(responses, markets, judged).filter(
         F.col("reason").isNull() & is_usable_price(F.col("last_price")))
     stamped = ticks.select(
         F.col("poll_id").alias("seq"), "symbol", "exchange_name", "opening_price", "high_price", "low_price",
@@ -57,9 +63,18 @@ def responses_to_topics(responses: DataFrame, markets: DataFrame) -> DataFrame:
 
 
 def write_prices_job(spark: SparkSession, responses: DataFrame, markets: DataFrame, out: str) -> str:
-    """Write the tick table (partitioned by date) and its quarantine table under ``out``."""
-    sinks.write_by_date(responses_to_prices(responses, markets), f"{out}/crypto_prices")
-    sinks.write_by_date(response_rejects(responses, markets), f"{out}/response_rejects", time_column="fetched_at")
+    """Write the tick table (partitioned by date) and its quarantine table under ``out``.
+
+    Every response is judged once into ``judged_responses`` (compact: verdict and ticker
+    values, no bodies) under ``out``; both tables are derived from that written table,
+    so the bodies are parsed once and a lost executor never forces a re-parse.
+    """
+    staged = f"{out}/judged_responses"
+    feeds.judged_responses(responses, markets).write.mode("overwrite").parquet(staged)
+    judged = spark.read.parquet(staged)
+    sinks.write_by_date(responses_to_prices(responses, markets, judged=judged), f"{out}/crypto_prices")
+    rejects = judged.filter(F.col("reason").isNotNull()).select("poll_id", "exchange_name", "market", "fetched_at", "reason")
+    sinks.write_by_date(rejects, f"{out}/response_rejects", time_column="fetched_at")
     return f"{out}/crypto_prices"
 
 

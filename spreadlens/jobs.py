@@ -281,11 +281,8 @@ def premium_from_responses(spark: SparkSession, root: str) -> DataFrame:
 def responses_to_topics(spark: SparkSession, root: str) -> DataFrame:
     """Publish tick records to the file-backed topic store and read them back."""
     out = scratch_path(spark, "responses-to-topics")
-    records = batch.responses_to_topics(_responses(spark, root), _markets(spark, root))
-    batch.publish_records(records, f"{out}/topics")
-    batch.sinks.write_by_date(batch.response_rejects(_responses(spark, root), _markets(spark, root)),
-                              f"{out}/response_rejects", time_column="fetched_at")
-    return spark.read.parquet(f"{out}/topics").select("poll_id", "topic", "key", "value")
+    topics = batch.write_topics_job(spark, _responses(spark, root), _markets(spark, root), out)
+    return spark.read.parquet(topics).select("poll_id", "topic", "key", "value")
 
 
 def _arrival_batches(prices: DataFrame, count: int) -> list[DataFrame]:

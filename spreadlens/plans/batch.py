@@ -53,31 +53,47 @@ def premium_from_responses(responses: DataFrame, markets: DataFrame) -> DataFram
     return prem.premium(responses_to_prices(responses, markets))
 
 
-def responses_to_topics(responses: DataFrame, markets: DataFrame) -> DataFrame:
+def responses_to_topics(responses: DataFrame, markets: DataFrame, judged: DataFrame | None = None) -> DataFrame:
     """Tick records, one per usable response of a tracked market: (poll_id, topic, key, value)."""
-    ticks = tracked_judgements(responses, markets).filter(F.col("reason").isNull())
+    ticks = tracked_judgements(responses, markets, judged).filter(F.col("reason").isNull())
     records = wire.encode_messages(ticks.select(
         F.col("poll_id").alias("seq"), "symbol", "exchange_name", "opening_price", "high_price", "low_price",
         F.col("last_price").alias("price"), "volume", "price_change", "price_change_percent"))
     return records.withColumnRenamed("seq", "poll_id")
 
 
-def write_prices_job(spark: SparkSession, responses: DataFrame, markets: DataFrame, out: str) -> str:
-    """Write the tick table (partitioned by date) and its quarantine table under ``out``.
+def stage_judgements(spark: SparkSession, responses: DataFrame, markets: DataFrame, out: str) -> DataFrame:
+    """Judge every response once into ``<out>/judged_responses`` and read it back.
 
-    Every response is judged once into ``judged_responses`` (compact: verdict and ticker
-    values, no bodies) under ``out``; both tables are derived from that written table,
-    so the bodies are parsed once and a lost executor never forces a re-parse.
+    The staged table is compact (verdict and ticker values, no bodies), so tables derived
+    from it never parse a body again, and a lost executor never forces a re-parse.
     """
     staged = f"{out}/judged_responses"
     feeds.judged_responses(responses, markets).write.mode("overwrite").parquet(staged)
-    judged = spark.read.parquet(staged)
-    sinks.write_by_date(responses_to_prices(responses, markets, judged=judged), f"{out}/crypto_prices")
+    return spark.read.parquet(staged)
+
+
+def _write_rejects(judged: DataFrame, out: str) -> None:
     rejects = judged.filter(F.col("reason").isNotNull()).select("poll_id", "exchange_name", "market", "fetched_at", "reason")
     sinks.write_by_date(rejects, f"{out}/response_rejects", time_column="fetched_at")
+
+
+def write_prices_job(spark: SparkSession, responses: DataFrame, markets: DataFrame, out: str) -> str:
+    """Write the tick table (partitioned by date) and its quarantine table under ``out``."""
+    judged = stage_judgements(spark, responses, markets, out)
+    sinks.write_by_date(responses_to_prices(responses, markets, judged=judged), f"{out}/crypto_prices")
+    _write_rejects(judged, out)
     return f"{out}/crypto_prices"
 
 
+def write_topics_job(spark: SparkSession, responses: DataFrame, markets: DataFrame, out: str) -> str:
+    """Publish tick records to the file-backed topic store and write the quarantine under ``out``."""
+    judged = stage_judgements(spark, responses, markets, out)
+    publish_records(responses_to_topics(responses, markets, judged=judged), f"{out}/topics")
+    _write_rejects(judged, out)
+    return f"{out}/topics"
+
+
 def publish_records(records: DataFrame, path: str) -> None:
     """Write topic records to a file-backed topic store, one folder per topic.
 

@@ -46,7 +46,10 @@ def venue_group(exchange):
 def broadcast_bounded(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
 
-    Larger inputs are returned unmarked, so Spark plans a shuffle join for them.
+    Larger inputs are returned unmarked, so Spark plans a shuffle join for them. Meant for
+    dimensions read from small tables, where the count is cheap; tables derived from the
+    data are joined plainly and left to adaptive execution, which broadcasts them from
+    their measured size without a separate counting pass.
     """
     if df.isStreaming:
         return df

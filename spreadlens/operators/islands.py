@@ -13,22 +13,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadlens.functions import utc_date
-from spreadlens.operators.dimensions import broadcast_bounded
 
 
 def join_same_market_day(rows: DataFrame, per_day: DataFrame, keys=("symbol", "exchange_name", "day")) -> DataFrame:
     """Left join of ``rows`` to a per-(key, day) table, a null key part matching itself.
 
     A null exchange name is a market of its own, so a plain equi-join, which never
-    matches null keys, would drop its context. The per-day table has one row per key
-    and day and is broadcast after a size check.
+    matches null keys, would drop its context. The per-day table is derived from the
+    data, so no separate job counts it: adaptive execution broadcasts it when its
+    measured shuffle output is small, and joins by shuffle otherwise.
     """
     renamed = per_day.select(*[F.col(c).alias(f"_day_{c}") if c in keys else F.col(c) for c in per_day.columns])
     condition = None
     for k in keys:
         term = rows[k].eqNullSafe(renamed[f"_day_{k}"])
         condition = term if condition is None else condition & term
-    joined = rows.join(broadcast_bounded(renamed), condition, "left")
+    joined = rows.join(renamed, condition, "left")
     return joined.drop(*[f"_day_{k}" for k in keys])
 
 

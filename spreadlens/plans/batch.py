@@ -119,6 +119,6 @@ def upsert_premium_windows(spark: SparkSession, batch: DataFrame, ticks_table: s
     merged tick table rewrites each changed window exactly once and keeps the rest.
     """
     merge_prices(spark, batch, ticks_table)
-    days = broadcast_bounded(sinks.with_date(batch.filter(is_usable_price(F.col("price")))).select("date").distinct())
+    days = sinks.with_date(batch.filter(is_usable_price(F.col("price")))).select("date").distinct()
     ticks = spark.read.parquet(ticks_table).join(days, "date", "left_semi").select(*PRICE_COLUMNS)
     sinks.replace_dates(spark, prem.premium(usable_ticks(ticks)), premium_table)

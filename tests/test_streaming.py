@@ -4,7 +4,6 @@ restart and exactly-once behaviour on hand-made micro-batches."""
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from spreadlens import jobs
 from spreadlens.operators import monitor, routes

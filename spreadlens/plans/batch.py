@@ -56,9 +56,10 @@ def premium_from_responses(responses: DataFrame, markets: DataFrame) -> DataFram
 def responses_to_topics(responses: DataFrame, markets: DataFrame, judged: DataFrame | None = None) -> DataFrame:
     """Tick records, one per usable response of a tracked market: (poll_id, topic, key, value)."""
     ticks = tracked_judgements(responses, markets, judged).filter(F.col("reason").isNull())
+    # Judged quotes are one row per (poll_id, market), and a poll fetches one quote.
     records = wire.encode_messages(ticks.select(
         F.col("poll_id").alias("seq"), "symbol", "exchange_name", "opening_price", "high_price", "low_price",
-        F.col("last_price").alias("price"), "volume", "price_change", "price_change_percent"))
+        F.col("last_price").alias("price"), "volume", "price_change", "price_change_percent"), drop_copies=False)
     return records.withColumnRenamed("seq", "poll_id")
 
 

@@ -37,3 +37,15 @@ def test_dimension_joins_are_broadcast(spark, mid_root, name):
     plan = _plan(spark, mid_root, name)
     assert "BroadcastHashJoin" in plan
     assert "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("name", ["premium", "pair_premium", "route_profit", "exchange_spread", "dedup_routes",
+                                  "price_bars", "stale_quotes"])
+def test_price_only_jobs_read_only_the_columns_they_use(spark, mid_root, name):
+    plan = _plan(spark, mid_root, name)
+    scans = [line for line in plan.splitlines() if "prices.parquet" in line]
+    assert scans
+    for scan in scans:
+        schema = scan.split("ReadSchema:", 1)[1]
+        for unused in ("opening_price", "high_price", "low_price", "volume", "price_change"):
+            assert unused not in schema, (name, unused)

@@ -57,6 +57,18 @@ class LanguageModel:
         chances = softmax((sums / sizes[:, None] + self.bias) / self.temperature)
         return chances.argmax(1), chances.max(1)
 
+    def identify(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, list[bool]]:
+        """Language, score and whether to reject, of lower-case texts; None stands for a text without letters."""
+        named, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
+        readable = [i for i, text in enumerate(texts) if text is not None]
+        if self.languages:
+            for start, end in slices([texts[i] for i in readable]):
+                own = readable[start:end]
+                best, scores[own] = self.predict([texts[i] for i in own])
+                for i, k in zip(own, best.tolist()):
+                    named[i] = self.languages[k]
+        return named, scores, [n == UNKNOWN or s < self.least_score for n, s in zip(named, scores.tolist())]
+
 
 def softmax(scores: np.ndarray) -> np.ndarray:
     powers = np.exp(scores - scores.max(-1, keepdims=True))
@@ -143,8 +155,9 @@ def train(labelled: DataFrame, key: str, text: str, language: str, per_language:
     return fit(sorted(rows, key=lambda row: (row[0], len(row[1]), row[1].tobytes(), row[2].tobytes())))
 
 
-def has_letter(text: Column) -> Column:
-    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+def readable(text: Column) -> Column:
+    """The text in lower case, or null if it has no letter."""
+    return F.when(text.rlike(r"\p{L}"), F.lower(text))
 
 
 def identify(documents: DataFrame, key: str, text: str, model: LanguageModel) -> DataFrame:
@@ -156,22 +169,21 @@ def identify(documents: DataFrame, key: str, text: str, model: LanguageModel) ->
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, texts = batch.column(0), batch.column(1).to_pylist()
-            for start, end in slices([t or "" for t in texts]):
-                own = texts[start:end]
-                named = [UNKNOWN] * len(own)
-                scores = np.zeros(len(own))
-                readable = [i for i, t in enumerate(own) if t is not None]
-                if readable and model.languages:
-                    best, chance = model.predict([own[i] for i in readable])
-                    scores[readable] = chance
-                    for i, k in zip(readable, best.tolist()):
-                        named[i] = model.languages[k]
-                rejected = [n == UNKNOWN or s < model.least_score for n, s in zip(named, scores.tolist())]
-                yield pa.RecordBatch.from_arrays([keys.slice(start, end - start), pa.array(named, pa.string()),
-                                                  pa.array(scores), pa.array(rejected)],
-                                                 [key, "language", "score", "rejected"])
+            named, scores, rejected = model.identify(batch.column(1).to_pylist())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(named, pa.string()), pa.array(scores),
+                                              pa.array(rejected, pa.bool_())], ["key", "language", "score", "rejected"])
 
     kind = documents.schema[key].dataType.simpleString()
-    return documents.select(F.col(key), F.when(has_letter(F.col(text)), F.lower(text)).alias("text")) \
+    return documents.select(F.col(key), readable(F.col(text)).alias("text")) \
         .mapInArrow(run, f"`{key}` {kind}, language string, score double, rejected boolean")
+
+
+def accepted(documents: DataFrame, text: str, model: LanguageModel) -> DataFrame:
+    """The rows whose text the model doesn't reject, unchanged and without a shuffle."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, _, rejected = model.identify(batch.column(batch.num_columns - 1).to_pylist())
+            kept = batch.filter(pa.array([not r for r in rejected], pa.bool_()))
+            yield pa.RecordBatch.from_arrays(kept.columns[:-1], kept.schema.names[:-1])
+
+    return documents.select("*", readable(F.col(text))).mapInArrow(run, documents.schema)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spreadlens.llm.common import staged
+from spreadlens.llm.common import packed, staged
 
 #: Hashes have 48 bits, read 12 at a time: a histogram has at most 4,096 cells for each source.
 HASH_BITS, LEVEL_BITS = 48, 12
@@ -71,17 +71,23 @@ def thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
         .select("source", "source_size", "target", "copies", "edge", "last")
 
 
-def mix(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0) -> DataFrame:
-    """How often the mix takes each document: ``key, size, source_size, target, copies``.
+def plan(sizes: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5, most: float = 2.0) -> DataFrame:
+    """Targets and thresholds of each source for ``sizes (key, source, size)``; ``with_copies`` applies them.
 
-    ``sizes`` has ``key, source, size``. A document is taken whole, and as often as any other
-    of its source or once more. Which ones are taken once more depends on the hash of the key
-    alone, so reruns agree and a larger budget only adds documents. Documents with one key stand
-    or fall together. A source without any size has a target of 0. The sum taken from a source
-    is off its target by half of one document at most.
+    A document is taken whole, and as often as any other of its source or once more. Which ones
+    are taken once more depends on the hash of the key alone, so reruns agree and a larger
+    budget only adds documents. Documents with one key stand or fall together. A source without
+    any size has a target of 0. The sum taken from a source is off its target by half of one
+    document at most.
     """
-    table = staged(sizes.withColumn("hash", mix_hash(F.col("key"))), "mix-sizes")
-    bounds = staged(thresholds(table, source_targets(table, weights, share, most)), "mix-bounds")
-    more = F.coalesce((F.col("hash") < F.col("edge")) | ((F.col("hash") == F.col("edge")) & F.col("last")), F.lit(False))
-    return table.alias("s").join(bounds.alias("b"), F.col("s.source").eqNullSafe(F.col("b.source"))) \
-        .select("key", "size", "source_size", "target", (F.col("copies") + more.cast("int")).alias("copies"))
+    table = staged(sizes.select("source", "size", mix_hash(F.col("key")).alias("hash")), "mix-sizes")
+    return staged(thresholds(table, source_targets(table, weights, share, most)), "mix-bounds")
+
+
+def with_copies(rows: DataFrame, key: str, source: str, bounds: DataFrame) -> DataFrame:
+    """``row, source_size, target, copies``: how often the mix takes each row."""
+    place = F.col("place")
+    more = F.coalesce((place < F.col("edge")) | ((place == F.col("edge")) & F.col("last")), F.lit(False))
+    return packed(rows, from_source=F.col(source), place=mix_hash(F.col(key))) \
+        .join(bounds, F.col("from_source").eqNullSafe(bounds["source"])) \
+        .select("row", "source_size", "target", (F.col("copies") + more.cast("int")).alias("copies"))

@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spreadlens.llm import language, mixing, quality, sentencepieces, sharding, token_counts, warc
+from spreadlens.llm import (language, lines, mixing, near_duplicates, neighbours, quality, sentencepieces, sharding,
+                            token_counts, warc)
 from spreadlens.llm.common import words
 from spreadlens.session import scratch_path
 
@@ -35,12 +36,17 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
         page(F.col("refers_to")).alias("refers_to"))
 
 
+def document_sizes(documents: DataFrame) -> DataFrame:
+    """``key, source, size``: the words of each document."""
+    return documents.select(F.col("doc_id").alias("key"), "source", F.size(words(F.col("text"))).cast("long").alias("size"))
+
+
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of 150% of the corpus takes from each document, sources weighing 5, 2, 1 in turn."""
-    sizes = table(spark, folder, "documents").select(F.col("doc_id").alias("key"), "source",
-                                                     F.size(words(F.col("text"))).cast("long").alias("size"))
-    return mixing.mix(sizes).select(F.col("key").alias("doc_id"), "size", "source_size", "target",
-                                    (F.col("size") * F.col("copies")).alias("taken"))
+    sizes = document_sizes(table(spark, folder, "documents"))
+    return mixing.with_copies(sizes, "key", "source", mixing.plan(sizes)).select(
+        F.col("row.key").alias("doc_id"), F.col("row.size").alias("size"), "source_size", "target",
+        (F.col("row.size") * F.col("copies")).alias("taken"))
 
 
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,6 +58,12 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"))
 
 
+def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of lines that an earlier one has, and which lines went."""
+    return lines.drop_repeated(table(spark, folder, "documents"), "doc_id", "text").select(
+        F.col("row.doc_id").alias("doc_id"), "text", "removed")
+
+
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents in 8 shards by the jump hash of their id, with a slot in the shard."""
     text = F.coalesce(F.col("row.text"), F.lit(""))
@@ -66,6 +78,18 @@ def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality.judge(table(spark, folder, "documents"), trusted, "doc_id", "text")
 
 
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near duplicates of every document, named by its smallest id."""
+    return near_duplicates.near_duplicates(table(spark, folder, "documents"), "doc_id", "text") \
+        .withColumnRenamed("id", "doc_id")
+
+
+def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 nearest vectors found for every hundredth vector, among all others."""
+    return neighbours.nearest(table(spark, folder, "embeddings"), "vec_id", "embedding", F.col("vec_id") % 100 == 0) \
+        .select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
 def section_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document and of each of its lines, from one encoding of the whole text."""
     return token_counts.count_tokens(table(spark, folder, "documents"), "doc_id", ["text"],

@@ -170,21 +170,49 @@ def shared_keys(documents: DataFrame) -> DataFrame:
         .union(common.join(needy, ["name", "kind"], "left_semi").select("key", "name", "n"))
 
 
+def bit_sketch(own: np.ndarray) -> bytes:
+    """The parity sketch with 2.6 to 10.4 bits for each shingle: a shingle flips the bit that its top bits name."""
+    number = 2 * band(len(own)) + 2
+    flips = np.bincount((own >> np.uint64(64 - number)).astype(np.int64), minlength=1 << number)
+    return np.packbits((flips & 1).astype(np.uint8)).tobytes()
+
+
+def hamming(a: bytes, b: bytes) -> int:
+    """Distance of two sketches; the longer one is folded, four neighbouring bits into their parity."""
+    small, large = sorted((np.unpackbits(np.frombuffer(x, np.uint8)) for x in (a, b)), key=len)
+    while len(large) > len(small):
+        large = np.bitwise_xor.reduce(large.reshape(-1, 4), axis=1)
+    return int((small ^ large).sum())
+
+
 def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the pairs ``a, b`` of set names whose sets are similar enough."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Those of the pairs ``a, b`` of set names whose sets are similar enough.
+
+    The short sketches go first: sets whose sketches differ in over a seventh of both sizes
+    can't be linked. Whole sets are only brought together for the pairs that are left.
+    """
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = [7 * hamming(x, y) <= n + m for n, m, x, y in zip(*(c.to_pylist() for c in batch.columns[2:]))]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for left, right in zip(batch.column(2), batch.column(3)):
-                left, right = left.values.to_numpy(), right.values.to_numpy()
-                both = np.concatenate((left, right))
+                both = np.concatenate((left.values.to_numpy(), right.values.to_numpy()))
                 both.sort()
                 common = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * common >= LEAST_PERCENT * (len(both) - common))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b") \
-        .select("a", "b", "set_a", "set_b").mapInArrow(run, "a bigint, b bigint")
+    def beside(found: DataFrame, *columns: str) -> DataFrame:
+        side = lambda name: sets.select(F.col("name").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
+        return found.join(side("a"), "a").join(side("b"), "b") \
+            .select("a", "b", *[f"{c}_{name}" for c in columns for name in ("a", "b")])
+
+    near = staged(beside(pairs, "n", "sketch").mapInArrow(close, "a bigint, b bigint"), "near-sketches")
+    return beside(near, "members").mapInArrow(similar, "a bigint, b bigint")
 
 
 def near_duplicates(documents: DataFrame, key: str, text: str) -> DataFrame:
@@ -192,7 +220,7 @@ def near_duplicates(documents: DataFrame, key: str, text: str) -> DataFrame:
 
     The component is the smallest key that can be reached over links, the own one included.
     Texts without words, null ones included, have no shingles and are linked with nothing. Equal
-    sets are one node. First each key's sets are compared with the first of them only, which
+    sets are one node. First each set is compared with one other, the least set of most of its keys, which
     settles groups of copies in as many comparisons as they have members. Only where sets that
     share a key are still in different components are they compared with each other.
     """
@@ -205,12 +233,16 @@ def near_duplicates(documents: DataFrame, key: str, text: str) -> DataFrame:
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for start, end in slices(texts):
+                own = list(shingle_sets(texts[start:end]))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(start, end - start),
-                     pa.array([s.astype(np.int64) for s in shingle_sets(texts[start:end])], pa.list_(pa.int64()))], ["name", "members"])
-
-    sets = staged(rows.join(first, "id").select("name", "text").mapInArrow(full_sets, "name bigint, members array<bigint>"), "shingle-sets")
-    links = staged(linked(met.where("name <> least").select(F.col("least").alias("a"), F.col("name").alias("b")).distinct(), sets), "set-links")
+                    [batch.column(0).slice(start, end - start), pa.array([len(s) for s in own], pa.int64()),
+                     pa.array([bit_sketch(s) for s in own], pa.binary()),
+                     pa.array([s.astype(np.int64) for s in own], pa.list_(pa.int64()))], ["name", "n", "sketch", "members"])
+
+    sets = staged(rows.join(first, "id").select("name", "text").mapInArrow(full_sets, "name bigint, n bigint, sketch binary, members array<bigint>"), "shingle-sets")
+    best = met.where("name <> least").groupBy("name", "least").agg(F.count("*").alias("held")) \
+        .groupBy(F.col("name").alias("b")).agg(F.max_by("least", F.struct("held", "least")).alias("a"))
+    links = staged(linked(best.select("a", "b"), sets), "set-links")
     groups = components(links)
     label = met.join(groups, met["name"] == groups["node"], "left") \
         .select("key", "name", "n", F.coalesce("component", "name").alias("label"))

@@ -154,20 +154,19 @@ def emitted_keys(documents: DataFrame) -> DataFrame:
 def shared_keys(documents: DataFrame) -> DataFrame:
     """``key, name, n`` of the keys through which linked sets meet.
 
-    Keys of one set alone go. Linked sets have slack + 1 keys in common at least, so a set that has
-    no more common keys (of over ``COMMON`` sets) than the slack of its smallest partner has a
-    rarer key in common with every partner, and doesn't need the common ones. A passage that very
-    many documents share thus brings none of them together, unless they consist of it.
+    Keys of one set alone go. Linked sets have slack + 1 keys of a kind in common at least, by the
+    smaller slack of the two. So all keys of a set go if it shares fewer than its smallest partner
+    would need. And a set with no more common keys (of over ``COMMON`` sets) than that has a
+    rarer key in common with every partner, and drops the common ones. A passage that very many
+    documents share thus brings none of them together, unless they consist of it.
     """
-    key = Window.partitionBy("key")
-    met = staged(emitted_keys(documents).withColumns({
-        "least": F.min("name").over(key), "most": F.max("name").over(key), "sets": F.count("*").over(key)})
-        .where("least < most").select("key", "name", "n", (F.col("sets") > COMMON).alias("common")), "segment-keys")
-    common = met.where("common").withColumn("kind", F.col("key").bitwiseAND(31))
-    needy = common.groupBy("name", "kind", "n").agg(F.count("*").alias("held")) \
-        .where(F.col("held") > F.floor(F.floor(F.col("n") * 3 / 4) * 3 / 20)).select("name", "kind")
-    return met.where("not common").select("key", "name", "n") \
-        .union(common.join(needy, ["name", "kind"], "left_semi").select("key", "name", "n"))
+    key, own = Window.partitionBy("key"), Window.partitionBy("name", "kind")
+    met = emitted_keys(documents).withColumns({
+        "least": F.min("name").over(key), "most": F.max("name").over(key), "common": F.count("*").over(key) > COMMON}) \
+        .where("least < most").select("key", "name", "n", "common", F.col("key").bitwiseAND(31).cast("byte").alias("kind"))
+    spare = F.floor(F.floor(F.col("n") * 3 / 4) * 3 / 20)
+    return met.withColumns({"held": F.count("*").over(own), "held_common": F.sum(F.col("common").cast("int")).over(own)}) \
+        .where((F.col("held") > spare) & (~F.col("common") | (F.col("held_common") > spare))).select("key", "name", "n")
 
 
 def bit_sketch(own: np.ndarray) -> bytes:
@@ -226,8 +225,11 @@ def near_duplicates(documents: DataFrame, key: str, text: str) -> DataFrame:
     """
     rows = documents.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     named = staged(named_sets(rows), "named-sets")
-    met = staged(shared_keys(rows).withColumn("least", F.min("name").over(Window.partitionBy("key"))), "met-sets")
-    first = named.join(met.select("name").distinct(), "name", "left_semi").groupBy("name").agg(F.min("id").alias("id"))
+    key = Window.partitionBy("key")
+    met = staged(shared_keys(rows).withColumns({"least": F.min("name").over(key), "most": F.max("name").over(key)})
+                 .where("least < most").drop("most"), "met-sets")
+    first = staged(named.join(met.select("name").distinct(), "name", "left_semi").groupBy("name").agg(F.min("id").alias("id")),
+                   "first-of-sets")
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -152,7 +152,7 @@ def emitted_keys(documents: DataFrame) -> DataFrame:
 
 
 def shared_keys(documents: DataFrame) -> DataFrame:
-    """``key, name, n`` of the keys through which linked sets meet.
+    """``key, name, n, weight`` of the keys through which linked sets meet; the weight sums up who has a set's keys.
 
     Keys of one set alone go. Linked sets have slack + 1 keys of a kind in common at least, by the
     smaller slack of the two. So all keys of a set go if it shares fewer than its smallest partner
@@ -162,11 +162,12 @@ def shared_keys(documents: DataFrame) -> DataFrame:
     """
     key, own = Window.partitionBy("key"), Window.partitionBy("name", "kind")
     met = emitted_keys(documents).withColumns({
-        "least": F.min("name").over(key), "most": F.max("name").over(key), "common": F.count("*").over(key) > COMMON}) \
-        .where("least < most").select("key", "name", "n", "common", F.col("key").bitwiseAND(31).cast("byte").alias("kind"))
+        "least": F.min("name").over(key), "most": F.max("name").over(key), "sets": F.count("*").over(key)}) \
+        .where("least < most").select("key", "name", "n", "sets", (F.col("sets") > COMMON).alias("common"), F.col("key").bitwiseAND(31).cast("byte").alias("kind"))
     spare = F.floor(F.floor(F.col("n") * 3 / 4) * 3 / 20)
-    return met.withColumns({"held": F.count("*").over(own), "held_common": F.sum(F.col("common").cast("int")).over(own)}) \
-        .where((F.col("held") > spare) & (~F.col("common") | (F.col("held_common") > spare))).select("key", "name", "n")
+    return met.withColumns({"held": F.count("*").over(own), "held_common": F.sum(F.col("common").cast("int")).over(own),
+                            "weight": F.sum("sets").over(own)}) \
+        .where((F.col("held") > spare) & (~F.col("common") | (F.col("held_common") > spare))).select("key", "name", "n", "weight")
 
 
 def bit_sketch(own: np.ndarray) -> bytes:
@@ -214,20 +215,37 @@ def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return beside(near, "members").mapInArrow(similar, "a bigint, b bigint")
 
 
+def rare_shingles(sets: DataFrame) -> DataFrame:
+    """``shingle, name, n, label``: the shingles by which sets of different components can be linked.
+
+    Linked sets have three quarters of either in common, so the rarest common shingle is among
+    the rarest quarter (and one more) of both. Shingles within one component only count as
+    rarest and go. Passages that many documents share are left out, as they are not rare.
+    """
+    same, own = Window.partitionBy("shingle"), Window.partitionBy("name")
+    found = sets.select("name", "label", "n", F.explode("members").alias("shingle")).withColumns({
+        "low": F.min("label").over(same), "high": F.max("label").over(same), "sets": F.count("*").over(same)}).where("low < high")
+    settled = F.col("n") - F.count("*").over(own)
+    return found.withColumns({"settled": settled, "rank": F.row_number().over(own.orderBy("sets", "shingle"))}) \
+        .where(F.col("rank") + F.col("settled") <= F.col("n") - F.ceil(F.col("n") * 3 / 4) + 1).select("shingle", "name", "n", "label")
+
+
 def near_duplicates(documents: DataFrame, key: str, text: str) -> DataFrame:
     """``id, n_shingles, component_id`` for each row with a key.
 
     The component is the smallest key that can be reached over links, the own one included.
     Texts without words, null ones included, have no shingles and are linked with nothing. Equal
-    sets are one node. First each set is compared with one other, the least set of most of its keys, which
-    settles groups of copies in as many comparisons as they have members. Only where sets that
-    share a key are still in different components are they compared with each other.
+    sets are one node. First each set is compared with one other, the hub of most of its keys: the set whose
+    keys most others have, such as the original of many edited copies. That settles groups of
+    copies in as many comparisons as they have members. Only sets that share keys over
+    different components are then compared with each other, where they share a rare shingle.
     """
     rows = documents.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     named = staged(named_sets(rows), "named-sets")
     key = Window.partitionBy("key")
-    met = staged(shared_keys(rows).withColumns({"least": F.min("name").over(key), "most": F.max("name").over(key)})
-                 .where("least < most").drop("most"), "met-sets")
+    met = staged(shared_keys(rows).withColumns({
+        "least": F.min("name").over(key), "most": F.max("name").over(key), "hub": F.max(F.struct("weight", "name")).over(key)["name"]})
+        .where("least < most").select("key", "name", "n", "hub"), "met-sets")
     first = staged(named.join(met.select("name").distinct(), "name", "left_semi").groupBy("name").agg(F.min("id").alias("id")),
                    "first-of-sets")
 
@@ -242,17 +260,16 @@ def near_duplicates(documents: DataFrame, key: str, text: str) -> DataFrame:
                      pa.array([s.astype(np.int64) for s in own], pa.list_(pa.int64()))], ["name", "n", "sketch", "members"])
 
     sets = staged(rows.join(first, "id").select("name", "text").mapInArrow(full_sets, "name bigint, n bigint, sketch binary, members array<bigint>"), "shingle-sets")
-    best = met.where("name <> least").groupBy("name", "least").agg(F.count("*").alias("held")) \
-        .groupBy(F.col("name").alias("b")).agg(F.max_by("least", F.struct("held", "least")).alias("a"))
+    best = met.where("name <> hub").groupBy("name", "hub").agg(F.count("*").alias("held")) \
+        .groupBy(F.col("name").alias("b")).agg(F.max_by("hub", F.struct("held", "hub")).alias("a"))
     links = staged(linked(best.select("a", "b"), sets), "set-links")
     groups = components(links)
-    label = met.join(groups, met["name"] == groups["node"], "left") \
-        .select("key", "name", "n", F.coalesce("component", "name").alias("label"))
-    every = Window.partitionBy("key")
-    apart = staged(label.withColumns({"low": F.min("label").over(every), "high": F.max("label").over(every)})
-                   .where("low < high").select("key", "name", "n", "label"), "unsettled-keys")
-    other = apart.toDF("key", "other", "m", "other_label")
-    close = apart.join(other, "key").where((F.col("label") < F.col("other_label")) & (4 * F.least("n", "m") >= 3 * F.greatest("n", "m")))
+    label = met.join(groups, met["name"] == groups["node"], "left").select("key", "name", F.coalesce("component", "name").alias("label"))
+    apart = staged(label.withColumns({"low": F.min("label").over(key), "high": F.max("label").over(key)})
+                   .where("low < high").select("name", "label").distinct(), "unsettled-sets")
+    rare = staged(rare_shingles(apart.join(sets.select("name", "n", "members"), "name")), "rare-shingles")
+    other = rare.toDF("shingle", "other", "m", "other_label")
+    close = rare.join(other, "shingle").where((F.col("label") < F.col("other_label")) & (4 * F.least("n", "m") >= 3 * F.greatest("n", "m")))
     more = linked(close.select(F.col("name").alias("a"), F.col("other").alias("b")).distinct(), sets)
     groups = staged(components(links.union(more)), "set-groups")
     grouped = named.join(groups, named["name"] == groups["node"], "left") \

@@ -2,7 +2,7 @@
 
 Text is parsed once into a VARIANT with ``try_parse_json``, which rejects malformed text,
 NaN tokens and repeated keys. The parser tolerates trailing text after a complete value, so
-containers are additionally required to end with their closing bracket.
+the text is parsed as an array element with a known element after it.
 
 Extraction is staged over DataFrames: the VARIANT is one column, each wanted member one
 column, and its kind and text two more. Every expensive expression is then evaluated once
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from spreadlens.functions.numbers import finite_or_null, parse_decimal_text
 
+END = "~end"
 _NUMBER_KIND = r"\A(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\))\z"
 
 
@@ -29,14 +30,16 @@ def starts_array(text: Column) -> Column:
     return text.rlike(r"\A\s*\[")
 
 
+def closed(text: Column) -> Column:
+    """``text`` as the first of two array elements, so that a parser has to read it to its end."""
+    return F.concat(F.lit("["), text, F.lit(f',"{END}"]'))
+
+
 def parse_json(text: Column) -> Column:
-    """VARIANT of ``text`` when it is one complete JSON value, else null."""
-    whole = (
-        F.when(starts_object(text), text.rlike(r"\}\s*\z"))
-        .when(starts_array(text), text.rlike(r"\]\s*\z"))
-        .otherwise(F.lit(True))
-    )
-    return F.when(whole, F.try_parse_json(text))
+    """VARIANT of ``text`` when it is one complete JSON value and nothing else, else null."""
+    pair = F.try_parse_json(closed(text))
+    alone = (F.try_variant_get(pair, "$[1]", "string") == END) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def member(value: Column, path: str) -> Column:

@@ -17,7 +17,7 @@ from spreadlens.plans import batch
 from spreadlens.schemas import PRICE_COLUMNS
 from spreadlens.session import scratch_path
 from spreadlens.sources import sinks, wire
-from spreadlens.sources.tables import read_table, spread, stream_path, stream_table
+from spreadlens.sources.tables import read_table, stream_path, stream_table
 from spreadlens.streaming import consumer as streams_consumer, streams
 
 
@@ -172,7 +172,7 @@ def exchange_spread(spark: SparkSession, root: str) -> DataFrame:
 # Landed responses --------------------------------------------------------------------
 
 def _responses(spark: SparkSession, root: str) -> DataFrame:
-    return spread(read_table(spark, root, "responses"))
+    return read_table(spark, root, "responses")
 
 
 def _markets(spark: SparkSession, root: str) -> DataFrame:
@@ -242,7 +242,7 @@ def feed_health(spark: SparkSession, root: str) -> DataFrame:
 # Topic records ------------------------------------------------------------------------
 
 def _messages(spark: SparkSession, root: str) -> DataFrame:
-    return spread(read_table(spark, root, "messages"))
+    return read_table(spark, root, "messages")
 
 
 def decode_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -314,7 +314,7 @@ def arbitrage_average_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 
 TICK_TABLE_COLUMNS = [
-    ("symbol", "VARCHAR(256)"), ("exchange_name", "VARCHAR(256)"), ("opening_price", "DOUBLE"),
+    ("symbol", "VARCHAR(4000)"), ("exchange_name", "VARCHAR(4000)"), ("opening_price", "DOUBLE"),
     ("high_price", "DOUBLE"), ("low_price", "DOUBLE"), ("price", "DOUBLE"), ("volume", "DOUBLE"),
     ("price_change", "DOUBLE"), ("price_change_percent", "DOUBLE"), ("timestamp", "TIMESTAMP"),
 ]

@@ -31,9 +31,6 @@ LEGACY_WITHDRAW_FEES = {
 }
 LEGACY_FEE_ASSETS = ("BTC", "ETH")
 
-# Largest dimension that is shipped to every task instead of being shuffled.
-DIMENSION_ROW_LIMIT = 1_000_000
-
 
 def venue_group(exchange):
     """'foreign' or 'korean' for an exactly spelled exchange name, else null."""
@@ -43,20 +40,6 @@ def venue_group(exchange):
     )
 
 
-def broadcast_bounded(df: DataFrame, max_rows: int = DIMENSION_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
-
-    Larger inputs are returned unmarked, so Spark plans a shuffle join for them. Meant for
-    dimensions read from small tables, where the count is cheap; tables derived from the
-    data are joined plainly and left to adaptive execution, which broadcasts them from
-    their measured size without a separate counting pass.
-    """
-    if df.isStreaming:
-        return df
-    rows = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if rows <= max_rows else df
-
-
 def route_fee_table(markets: DataFrame) -> DataFrame:
     """Every foreign-to-Korean exchange pair that lists an asset, with its fee terms.
 

@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from spreadlens.functions import (
     finite_or_null, is_number_kind, is_object_kind, member, number_of, parse_json, starts_array, starts_object, with_members,
 )
+from spreadlens.functions.jsonfields import END, closed
 from spreadlens.functions.numbers import FLOAT_GRAMMAR
-from spreadlens.operators.dimensions import EXCHANGES, RATE_MARKET, broadcast_bounded, symbol_lookup
+from spreadlens.operators.dimensions import EXCHANGES, RATE_MARKET, symbol_lookup
 
 # Ticker fields of each exchange's public REST response, by tick field. Kucoin and the
 # Korean exchanges report the change as a fraction (``change_rate``), scaled to percent.
@@ -166,7 +167,7 @@ def _ticks_from_raw(df: DataFrame) -> DataFrame:
 
 def with_symbols(ticks: DataFrame, markets: DataFrame) -> DataFrame:
     """Canonical symbol by market code, ignoring case and exchange; unknown codes pass through."""
-    lookup = broadcast_bounded(symbol_lookup(markets))
+    lookup = symbol_lookup(markets)
     joined = ticks.join(lookup, F.upper(ticks["market"]) == lookup["market_key"], "left")
     return joined.withColumn("symbol", F.coalesce(F.col("canonical_symbol"), F.col("market"))).drop(
         "market_key", "canonical_symbol")
@@ -235,7 +236,7 @@ def market_keys(markets: DataFrame) -> DataFrame:
 
 def tracked_markets(responses: DataFrame, markets: DataFrame) -> DataFrame:
     """Responses of markets in the universe (exchange exact, market ignoring case)."""
-    keys = broadcast_bounded(market_keys(markets))
+    keys = market_keys(markets)
     joined = responses.join(
         keys, (responses["exchange_name"] == keys["exchange_name"]) & (F.upper(responses["market"]) == keys["market_key"]))
     return joined.select(
@@ -245,7 +246,7 @@ def tracked_markets(responses: DataFrame, markets: DataFrame) -> DataFrame:
 
 def untracked_markets(responses: DataFrame, markets: DataFrame) -> DataFrame:
     """Markets that feeds deliver but the universe does not know, with when they were seen."""
-    keys = broadcast_bounded(market_keys(markets))
+    keys = market_keys(markets)
     rows = responses.join(
         keys, (responses["exchange_name"] == keys["exchange_name"]) & (F.upper(responses["market"]) == keys["market_key"]),
         "left_anti")
@@ -310,16 +311,8 @@ def coerce_numerics(responses: DataFrame, literal: bool = False) -> DataFrame:
 
 def _lenient_json_ok(body: Column) -> Column:
     """Valid JSON read leniently about repeated keys (the last value wins)."""
-    strict = {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE",
-              "columnNameOfCorruptRecord": "_corrupt_record"}
-    obj = F.from_json(body, "_corrupt_record string", strict)
-    arr = F.from_json(body, "array<string>", {"allowNonNumericNumbers": "false"})
-    whole = (
-        F.when(body.rlike(r"\A\s*\{"), body.rlike(r"\}\s*\z") & obj.isNotNull() & obj["_corrupt_record"].isNull())
-        .when(body.rlike(r"\A\s*\["), body.rlike(r"\]\s*\z") & arr.isNotNull())
-        .otherwise(F.lit(False))
-    )
-    return F.try_parse_json(body).isNotNull() | whole
+    pair = F.from_json(closed(body), "array<string>", {"allowNonNumericNumbers": "false"})
+    return F.coalesce((F.size(pair) == 2) & (F.get(pair, F.lit(1)) == END), F.lit(False))
 
 
 def _record_text(body: Column, exchange: Column, is_rate: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadlens.functions import floor_time, is_usable_price, utc_date
-from spreadlens.operators.dimensions import EXCHANGES, broadcast_bounded, venue_group
+from spreadlens.operators.dimensions import EXCHANGES, venue_group
 from spreadlens.operators.islands import join_same_market_day, number_runs, with_previous
 from spreadlens.operators.premium import PREMIUM_WINDOWS_CTE
 from spreadlens.operators.ticks import USABLE_TICKS_CTE
@@ -37,12 +37,12 @@ def market_overview(prices: DataFrame, as_of=None) -> DataFrame:
 def active_rules(rules: DataFrame) -> DataFrame:
     """Enabled alert rules with their symbol trimmed and upper-cased for matching."""
     return rules.filter(F.col("threshold_percent").isNotNull() & ~F.isnan("threshold_percent")).select(
-        "rule_id", F.upper(F.trim(F.col("symbol"))).alias("symbol"), "threshold_percent", "channel")
+        "rule_id", F.upper(F.regexp_replace("symbol", r"^\s+|\s+$", "")).alias("symbol"), "threshold_percent", "channel")
 
 
 def premium_alerts(premiums: DataFrame, rules: DataFrame) -> DataFrame:
     """One alert per rule and premium window whose premium reaches the rule's threshold."""
-    matched = premiums.join(broadcast_bounded(active_rules(rules)), "symbol")
+    matched = premiums.join(active_rules(rules), "symbol")
     return matched.filter(F.col("profit_percent") >= F.col("threshold_percent")).select(
         "rule_id", "symbol", "timestamp", "profit_percent", "threshold_percent", "channel")
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from spreadlens.functions import is_usable_price, utc_date
 from spreadlens.operators.dimensions import (
     EXCHANGES, FOREIGN_EXCHANGES, KOREAN_EXCHANGES, LEGACY_FEE_ASSETS,
-    LEGACY_TRADE_FEE_RATES, LEGACY_WITHDRAW_FEES, ROUTES, broadcast_bounded,
+    LEGACY_TRADE_FEE_RATES, LEGACY_WITHDRAW_FEES, ROUTES,
 )
 from spreadlens.operators.islands import number_runs, with_previous
 from spreadlens.operators.ticks import USABLE_TICKS_CTE
@@ -68,7 +68,7 @@ def route_values_all_assets(ticks: DataFrame) -> DataFrame:
 
 def attach_fees(ticks: DataFrame, routes: DataFrame) -> DataFrame:
     """Each tick joined to every transfer route of its own asset (at most four per asset)."""
-    terms = broadcast_bounded(routes.select("symbol", "exchange_pair", "buy_keep", "withdraw_fee", "sell_keep"))
+    terms = routes.select("symbol", "exchange_pair", "buy_keep", "withdraw_fee", "sell_keep")
     return ticks.join(terms, "symbol").select(
         "seq", "symbol", "exchange_name", "price", "timestamp",
         "exchange_pair", "buy_keep", "withdraw_fee", "sell_keep",
@@ -109,7 +109,7 @@ def stored_route_values(prices: DataFrame, routes: DataFrame) -> DataFrame:
     usable = prices.filter(is_usable_price(F.col("price")))
     rank = F.struct(F.col("exchange_name").isNull(), F.col("exchange_name"), F.col("seq"))
     chosen = usable.groupBy("symbol", "timestamp").agg(F.min_by("price", rank).alias("price"))
-    terms = broadcast_bounded(routes.select("symbol", "exchange_pair", "buy_keep", "withdraw_fee", "sell_keep"))
+    terms = routes.select("symbol", "exchange_pair", "buy_keep", "withdraw_fee", "sell_keep")
     return chosen.join(terms, "symbol").select(
         "symbol", "exchange_pair",
         fee_cost(F.col("price"), F.col("buy_keep"), F.col("withdraw_fee"), F.col("sell_keep")).alias("profit_value"),
@@ -152,8 +152,8 @@ def route_profit_from_quotes(quotes: DataFrame, routes: DataFrame) -> DataFrame:
     ``(buy_keep - withdraw_fee) * sell_price * sell_keep - buy_price``: the USDT gained by
     buying one coin abroad, withdrawing it and selling what arrives in Korea.
     """
-    terms = broadcast_bounded(routes.select(
-        "symbol", "exchange_pair", "buy_exchange", "sell_exchange", "buy_keep", "withdraw_fee", "sell_keep"))
+    terms = routes.select(
+        "symbol", "exchange_pair", "buy_exchange", "sell_exchange", "buy_keep", "withdraw_fee", "sell_keep")
     joined = quotes.join(terms, "symbol")
     buy_price = _leg("buy_exchange", FOREIGN_EXCHANGES)
     sell_price = _leg("sell_exchange", KOREAN_EXCHANGES)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spreadlens.functions import floor_time, is_usable_price
 from spreadlens.operators import feeds, premium as prem
-from spreadlens.operators.dimensions import RATE_MARKET, broadcast_bounded
+from spreadlens.operators.dimensions import RATE_MARKET
 from spreadlens.operators.ticks import TICK_KEY, keep_first, usable_ticks
 from spreadlens.schemas import PRICE_COLUMNS
 from spreadlens.sources import sinks, wire
@@ -19,7 +19,7 @@ def tracked_judgements(responses: DataFrame, markets: DataFrame, judged: DataFra
     ``judged`` may pass responses already judged (for instance a staged table), so the
     bodies are not parsed again.
     """
-    keys = broadcast_bounded(feeds.market_keys(markets).filter(F.col("market_key") != RATE_MARKET))
+    keys = feeds.market_keys(markets).filter(F.col("market_key") != RATE_MARKET)
     if judged is None:
         judged = feeds.judged_responses(responses, markets)
     return judged.join(
@@ -121,5 +121,5 @@ def upsert_premium_windows(spark: SparkSession, batch: DataFrame, ticks_table: s
     """
     merge_prices(spark, batch, ticks_table)
     days = sinks.with_date(batch.filter(is_usable_price(F.col("price")))).select("date").distinct()
-    ticks = spark.read.parquet(ticks_table).join(days, "date", "left_semi").select(*PRICE_COLUMNS)
+    ticks = spark.read.parquet(ticks_table).join(F.broadcast(days), "date", "left_semi").select(*PRICE_COLUMNS)
     sinks.replace_dates(spark, prem.premium(usable_ticks(ticks)), premium_table)

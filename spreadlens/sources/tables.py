@@ -27,16 +27,3 @@ def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigge
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(stream_path(root, name))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread CPU-heavy rows over all cores when the scan yields too few splits.
-
-    A table stored as a few large row groups reads as a few tasks; parsing its JSON then
-    runs on a few cores. Tables landed as many files already have enough splits and are
-    returned unchanged, so no shuffle is added where the input is naturally parallel.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

@@ -216,18 +216,35 @@ def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def rare_shingles(sets: DataFrame) -> DataFrame:
-    """``shingle, name, n, label``: the shingles by which sets of different components can be linked.
+    """``shingle, name, n, label, place``: the shingles by which sets of different components can be linked.
 
-    Linked sets have three quarters of either in common, so the rarest common shingle is among
-    the rarest quarter (and one more) of both. Shingles within one component only count as
-    rarest and go. Passages that many documents share are left out, as they are not rare.
+    Each set's shingles are put in one order, the same for all: first those within one component
+    only, then rarer before more common ones. ``place`` counts from 0. Linked sets have three
+    quarters of either in common, so their first common shingle is among the first quarter (and
+    one more) of both. Passages that many documents share are left out, as they are not rare.
     """
     same, own = Window.partitionBy("shingle"), Window.partitionBy("name")
     found = sets.select("name", "label", "n", F.explode("members").alias("shingle")).withColumns({
         "low": F.min("label").over(same), "high": F.max("label").over(same), "sets": F.count("*").over(same)}).where("low < high")
     settled = F.col("n") - F.count("*").over(own)
-    return found.withColumns({"settled": settled, "rank": F.row_number().over(own.orderBy("sets", "shingle"))}) \
-        .where(F.col("rank") + F.col("settled") <= F.col("n") - F.ceil(F.col("n") * 3 / 4) + 1).select("shingle", "name", "n", "label")
+    return found.withColumn("place", settled + F.row_number().over(own.orderBy("sets", "shingle")) - 1) \
+        .where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * 3 / 4)).select("shingle", "name", "n", "label", "place")
+
+
+def meeting_pairs(rare: DataFrame) -> DataFrame:
+    """``a, b`` for sets of different components that may be linked, by their first common shingle.
+
+    What comes before that shingle in either set is not in the other. Linked sets differ in at most
+    a seventh of both sizes together, so pairs with more than that before it are never made.
+    """
+    other = rare.toDF("shingle", "other", "m", "other_label", "other_place")
+    differing = F.floor((F.col("n") + F.col("m")) / 7)
+    longer = F.greatest(F.col("n") - F.col("m"), F.col("m") - F.col("n"))
+    met = rare.join(other, (rare["shingle"] == other["shingle"]) & (F.col("label") < F.col("other_label"))
+                    & (F.col("place") + F.col("other_place") <= differing) & (longer <= differing)
+                    & (2 * F.col("place") <= differing + F.col("n") - F.col("m"))
+                    & (2 * F.col("other_place") <= differing + F.col("m") - F.col("n")))
+    return met.select(F.col("name").alias("a"), F.col("other").alias("b")).distinct()
 
 
 def near_duplicates(documents: DataFrame, key: str, text: str) -> DataFrame:
@@ -268,9 +285,7 @@ def near_duplicates(documents: DataFrame, key: str, text: str) -> DataFrame:
     apart = staged(label.withColumns({"low": F.min("label").over(key), "high": F.max("label").over(key)})
                    .where("low < high").select("name", "label").distinct(), "unsettled-sets")
     rare = staged(rare_shingles(apart.join(sets.select("name", "n", "members"), "name")), "rare-shingles")
-    other = rare.toDF("shingle", "other", "m", "other_label")
-    close = rare.join(other, "shingle").where((F.col("label") < F.col("other_label")) & (4 * F.least("n", "m") >= 3 * F.greatest("n", "m")))
-    more = linked(close.select(F.col("name").alias("a"), F.col("other").alias("b")).distinct(), sets)
+    more = linked(meeting_pairs(rare), sets)
     groups = staged(components(links.union(more)), "set-groups")
     grouped = named.join(groups, named["name"] == groups["node"], "left") \
         .select("id", "n", F.coalesce("component", "name").alias("group"))

@@ -116,17 +116,20 @@ def feed_gaps(prices: DataFrame, max_gap_seconds: int = 60) -> DataFrame:
     )
 
 
-def stale_quotes(ticks: DataFrame, min_ticks: int = 3) -> DataFrame:
+def stale_quotes(ticks: DataFrame, min_ticks: int = 3, max_gap_seconds: int = 60) -> DataFrame:
     """Runs of at least ``min_ticks`` consecutive usable ticks of a market at one unchanged price.
 
     A feed that keeps answering with the same last price is frozen, not quiet, and unlike a
-    gap it still looks alive. Runs are islands found per (market, UTC day) and stitched
+    gap it still looks alive. So more than ``max_gap_seconds`` without a tick end a run. Runs are islands found per (market, UTC day) and stitched
     across midnight (:func:`with_previous`, :func:`number_runs`), so no market's whole
     history is ordered in one task; a run may span days.
     """
     market = ["symbol", "exchange_name"]
-    rows = with_previous(ticks.select(*market, "price", "timestamp"), market, "price")
-    starts = F.when(F.col("previous").isNull() | (F.col("price") != F.col("previous")), 1).otherwise(0)
+    quotes = ticks.select(*market, "price", "timestamp", F.struct("price", "timestamp").alias("quote"))
+    rows = with_previous(quotes, market, "quote")
+    silence = F.unix_micros("timestamp") - F.unix_micros("previous.timestamp")
+    goes_on = (F.col("price") == F.col("previous.price")) & (silence <= F.lit(max_gap_seconds * _MICROS))
+    starts = F.when(goes_on, 0).otherwise(1)
     numbered = number_runs(rows.withColumn("starts", starts), market, "starts")
     runs = numbered.groupBy(*market, "run").agg(
         F.first("price").alias("price"),
@@ -240,9 +243,9 @@ PREMIUM_ALERTS_STREAM_SQL = ("WITH " + _ALERTS_CTE + "\nSELECT * FROM alerts WHE
 
 STALE_QUOTES_SQL = "WITH " + USABLE_TICKS_CTE + """,
 f AS (
-  SELECT *, CASE WHEN price = lag(price) OVER (PARTITION BY symbol, exchange_name ORDER BY "timestamp")
+  SELECT *, CASE WHEN price = lag(price) OVER market AND "timestamp" <= lag("timestamp") OVER market + INTERVAL 60 SECOND
                  THEN 0 ELSE 1 END AS changed
-  FROM usable
+  FROM usable WINDOW market AS (PARTITION BY symbol, exchange_name ORDER BY "timestamp")
 ),
 r AS (
   SELECT *, sum(changed) OVER (PARTITION BY symbol, exchange_name ORDER BY "timestamp"

@@ -67,41 +67,30 @@ def filter_venues(prices: DataFrame, exchanges: Sequence[str] = EXCHANGES) -> Da
     )
 
 
-def _arrival_buckets(rows: DataFrame, rows_per_bucket: int, max_buckets: int) -> tuple[DataFrame, int, int]:
-    """Cut the ``seq`` axis into equal ranges holding about ``rows_per_bucket`` rows each."""
-    bounds = rows.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count("*").alias("n")).first()
-    lo, hi, n = bounds["lo"], bounds["hi"], bounds["n"]
-    if n == 0:
-        return rows.withColumn("bucket", F.lit(0).cast("long")), 0, 1
-    span = hi - lo + 1
-    buckets = max(1, min(max_buckets, -(-n // rows_per_bucket)))
-    width = -(-span // buckets)
-    return rows.withColumn("bucket", F.floor((F.col("seq") - F.lit(lo)) / F.lit(width)).cast("long")), lo, width
-
-
-def arrival_watermarks(prices: DataFrame, delay_seconds: int = 30,
-                       rows_per_bucket: int = 2_000_000, max_buckets: int = 100_000) -> DataFrame:
+#: Arrival numbers in one range. A range holds at most so many distinct ticks, whatever the numbers' span.
+ARRIVAL_RANGE = 1_000_000
+
+
+def arrival_watermarks(prices: DataFrame, delay_seconds: int = 30, range_size: int = ARRIVAL_RANGE) -> DataFrame:
     """Distinct ticks with the watermark in force when each arrived.
 
     Arrival order is ``seq``. A tick's watermark is the greatest timestamp among ticks
     with a smaller ``seq``, minus ``delay_seconds``; the first tick has none.
 
-    The running maximum is computed without funnelling the table through one task: the
-    ``seq`` axis is cut into ranges, each range's maximum is taken by aggregation, the
-    (small, bounded) per-range table gets a prefix maximum, and within a range a window
-    partitioned by the range finishes the job.
+    The running maximum never funnels the table through one task: ``seq`` is cut into ranges of
+    fixed size, the table of each range's maximum gets a prefix maximum, and within a range a
+    window partitioned by the range finishes the job.
     """
-    tagged, _, _ = _arrival_buckets(prices, rows_per_bucket, max_buckets)
-    # Copies share seq; they are combined map-side before any shuffle, so a huge group
-    # of copies never reaches one task whole.
-    tagged = tagged.dropDuplicates(["bucket", "seq"])
-    per_bucket = tagged.groupBy("bucket").agg(F.max("timestamp").alias("bucket_max"))
-    prior = per_bucket.withColumn(
+    tagged = prices.withColumn("bucket", F.floor(F.col("seq") / F.lit(range_size)))
+    per_range = tagged.groupBy("bucket").agg(F.max("timestamp").alias("range_max"))
+    prior = per_range.withColumn(
         "prior_max",
-        F.max("bucket_max").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)),
+        F.max("range_max").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)),
     ).select("bucket", "prior_max")
     within = Window.partitionBy("bucket").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    with_prior = tagged.join(F.broadcast(prior), "bucket", "left")
+    # Copies share seq; they are combined map-side before any shuffle, so a huge group
+    # of copies never reaches one task whole.
+    with_prior = tagged.dropDuplicates(["bucket", "seq"]).join(prior, "bucket", "left")
     greatest_before = F.greatest(F.max("timestamp").over(within), F.col("prior_max"))
     return with_prior.withColumn("greatest_before", greatest_before).withColumn(
         "watermark", F.col("greatest_before") - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")
@@ -115,15 +104,19 @@ def bound_lateness(prices: DataFrame, delay_seconds: int = 30) -> DataFrame:
     return marked.filter(on_time).select(*prices.columns)
 
 
-def late_ticks(prices: DataFrame, delay_seconds: int = 30) -> DataFrame:
-    """Ticks the lateness bound drops, with their watermark and how late they were."""
+def late_ticks(prices: DataFrame, delay_seconds: int = 30, report: Observation | str = "late_ticks") -> DataFrame:
+    """Ticks the lateness bound drops, with their watermark and how late they were.
+
+    Each run reports their number as the metric ``dropped`` of ``report``: pass an
+    ``Observation`` to read it, or a name under which query listeners get it.
+    """
     marked = arrival_watermarks(prices, delay_seconds)
     late = F.col("watermark").isNotNull() & (F.col("timestamp") <= F.col("watermark"))
     lateness = (F.unix_micros("greatest_before") - F.unix_micros("timestamp")) / F.lit(1_000_000.0)
     return marked.filter(late).select(
         "seq", "symbol", "exchange_name", "timestamp", "watermark",
         lateness.alias("lateness_seconds"),
-    )
+    ).observe(report, F.count(F.lit(1)).alias("dropped"))
 
 
 USABLE_TICKS_CTE = """

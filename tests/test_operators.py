@@ -116,3 +116,34 @@ def test_profit_episodes_join_buckets_across_midnight(spark):
         ("BTC", "Binance-Upbit", at[5], at[6] + step, 2, 4.0, 4.0),
     ], columns=["symbol", "exchange_pair", "episode_start", "episode_end", "buckets", "peak_profit", "avg_profit"])
     assert_same_rows(got, expected)
+
+
+def _ticks(spark, rows):
+    """BTC ticks of Upbit from ``(seq, seconds, price)``, made up for the tests."""
+    import datetime
+
+    from spreadlens.schemas import PRICES
+
+    start = datetime.datetime(2026, 3, 2, 12, tzinfo=datetime.timezone.utc)
+    return spark.createDataFrame([(seq, "BTC", "Upbit", None, None, None, price, None, None, None, start + datetime.timedelta(seconds=seconds))
+                                  for seq, seconds, price in rows], PRICES)
+
+
+def test_an_outage_ends_a_run_of_equal_prices(spark):
+    from spreadlens.operators.monitor import stale_quotes
+
+    outage = _ticks(spark, [(0, 0, 5.0), (1, 5, 5.0), (2, 21_600, 5.0), (3, 21_605, 5.0), (4, 21_665, 5.0)])
+    assert [(r["ticks"], r["stale_seconds"]) for r in stale_quotes(outage).collect()] == [(3, 65)]
+
+
+def test_arrival_ranges_stay_bounded_with_a_far_off_arrival_number(spark):
+    from pyspark.sql import Observation
+
+    rows = [(seq, 5 * seq, 1.0) for seq in range(40)] + [(40, 10, 1.0), (40, 10, 1.0), (10**15, 20, 1.0), (-7, 0, 1.0)]
+    for range_size in (8, 1_000_000):
+        marked = ticks.arrival_watermarks(_ticks(spark, rows), range_size=range_size)
+        late = {r["seq"] for r in marked.where("timestamp <= watermark").collect()}
+        assert late == {40, 10**15}
+    report = Observation()
+    assert ticks.late_ticks(_ticks(spark, rows), report=report).count() == 2
+    assert report.get == {"dropped": 2}

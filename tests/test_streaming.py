@@ -124,6 +124,31 @@ def test_consumer_fanout(spark, mid_root):
     assert counts["arbitrage_average"] > 0 and counts["arbitrage_values"] > 0 and counts["message_quarantine"] > 0
 
 
+def test_waiting_minds_only_the_queries_it_was_given(spark, tmp_path):
+    from pyspark.errors import StreamingQueryException
+
+    from spreadlens.streaming.consumer import wait_for_all
+
+    spark.range(3).write.parquet(str(tmp_path / "landed"))
+    landed = spark.readStream.schema("id long").parquet(str(tmp_path / "landed"))
+
+    def start(write, **trigger):
+        return landed.writeStream.foreachBatch(write).trigger(**trigger).start()
+
+    def fail(batch, batch_id):
+        raise ValueError("made to fail")
+
+    seen = []
+    start(lambda batch, batch_id: None, availableNow=True).awaitTermination()
+    wait_for_all([start(lambda batch, batch_id: seen.append(batch.count()), availableNow=True)])
+    assert seen == [3]
+    endless = start(lambda batch, batch_id: None, processingTime="1 second")
+    with pytest.raises(StreamingQueryException, match="made to fail"):
+        wait_for_all([endless, start(fail, availableNow=True)])
+    assert not endless.isActive
+    spark.streams.resetTerminated()
+
+
 def test_processing_clock_is_constant_per_batch(spark, mid_root):
     out = jobs.stamp_ticks_processing_clock(spark, mid_root)
     assert out.select("timestamp").distinct().count() == 1

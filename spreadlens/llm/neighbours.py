@@ -1,15 +1,11 @@
-"""Approximate nearest neighbours with a forest of hash prefixes (LSH Forest, Bawa et al., 2005).
+"""Exact nearest neighbours: every query is compared with every vector, block by block, through matrix products.
 
-Each tree gives every vector a string of 62 bits, one per random direction, and is the sorted
-array of these strings. A query descends to the entries that share its longest prefix. Going up
-again, in all trees at the same prefix length, adds further candidates until there are enough.
+An index of hash prefixes has to offer each query a fixed share of all vectors to find most of the
+neighbours where vectors form no clusters. Matrix products compare all of them in less time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -17,28 +13,10 @@ from pyspark.sql import functions as F
 
 from spreadlens.llm.common import staged
 
-BITS = 62
-#: Rows of the sorted arrays in one task, vectors in one block and queries compared with a block at once.
-ROWS_PER_TASK, BLOCK_VECTORS, BLOCK_QUERIES = 1 << 19, 1 << 16, 1 << 16
-
-
-@dataclass(frozen=True)
-class Forest:
-    """Random directions and the median of a sample along each, so that every bit halves the data."""
-
-    trees: int
-    directions: np.ndarray
-    medians: np.ndarray
-
-    @classmethod
-    def fit(cls, sample: np.ndarray, trees: int, seed: int = 11) -> Forest:
-        directions = np.random.default_rng(seed).normal(size=(sample.shape[1], trees * BITS))
-        return cls(trees, directions, np.median(sample @ directions, 0))
-
-    def strings(self, vectors: np.ndarray) -> np.ndarray:
-        """The bit string of each vector in each tree, the first bit highest."""
-        bits = (vectors @ self.directions > self.medians).reshape(len(vectors), self.trees, BITS)
-        return bits @ (1 << np.arange(BITS - 1, -1, -1, dtype=np.int64))
+#: Most vectors, and most queries, in one task; tasks to aim at for smaller tables; vectors that are worth a task.
+MOST_ROWS, TASKS, LEAST_ROWS = 1 << 18, 32, 1 << 11
+#: Distances held at once.
+CELLS = 1 << 22
 
 
 def usable(vector: Column) -> Column:
@@ -47,149 +25,71 @@ def usable(vector: Column) -> Column:
     return F.coalesce(F.forall(vector, finite) & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def hashed(rows: DataFrame, forest: Forest) -> DataFrame:
-    """``tree, string, id, query`` for each tree of each row of ``id, vector, query``."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for start in range(0, whole.num_rows, 2048):
-                batch = whole.slice(start, 2048)
-                vectors = batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
-                strings = forest.strings(vectors.astype(float))
-                repeat = lambda name: pa.array(np.repeat(batch.column(name).to_numpy(zero_copy_only=False), forest.trees))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.tile(np.arange(forest.trees, dtype=np.int32), batch.num_rows)), pa.array(strings.ravel()),
-                     repeat("id"), repeat("query")], ["tree", "string", "id", "query"])
-
-    return rows.select("id", "vector", "query").mapInArrow(run, "tree int, string bigint, id bigint, query boolean")
-
+def matrix(column: pa.ChunkedArray) -> np.ndarray:
+    """Vectors of one length as the rows of a matrix."""
+    return np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in column.chunks]).reshape(len(column), -1)
 
-def shared_prefix(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Length of the common prefix of bit strings."""
-    differ = a ^ b
-    # a float's exponent is exact up to rounding at 2**53, so the highest bit is taken in two halves
-    high, low = differ >> 31, differ & ((1 << 31) - 1)
-    bits = np.where(high > 0, np.frexp(high.astype(float))[1] + 31, np.frexp(low.astype(float))[1])
-    return BITS - bits
 
+def closest(asked: np.ndarray, own: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row of ``asked``, id and distance of the ``k`` nearest rows of ``own``; ties go to the smaller id.
 
-def closest_strings(tree: np.ndarray, string: np.ndarray, ids: np.ndarray, query: np.ndarray,
-                    most: int) -> Iterator[tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]]:
-    """For each query the ``most`` entries of its tree with the longest common prefix, and the lengths.
-
-    The input is sorted by tree and string. Entries with the longest prefixes stand around the
-    query, so only that many on either side are compared.
-    """
-    entries, all_asks = np.flatnonzero(~query), np.flatnonzero(query)
-    for start in range(0, len(all_asks) if entries.size else 0, 1024):
-        asks = all_asks[start:start + 1024]
-        near = np.searchsorted(entries, asks)[:, None] + np.arange(-most, most)
-        at = entries[np.clip(near, 0, len(entries) - 1)]
-        inside = (near >= 0) & (near < len(entries)) & (tree[at] == tree[asks][:, None])
-        length = np.where(inside, shared_prefix(string[at], string[asks][:, None]), -1).astype(np.int8)
-        best = np.argsort(-length, axis=1, kind="stable")[:, :most]
-        length, at = np.take_along_axis(length, best, 1), np.take_along_axis(at, best, 1)
-        found = (length >= 0).sum(1)
-        yield ids[asks], [ids[a[:n]] for a, n in zip(at, found)], [x[:n] for x, n in zip(length, found)]
-
-
-def offers(index: DataFrame, tasks: int, per_tree: int) -> DataFrame:
-    """``query_id, ids, lengths``: what each tree offers to each query.
-
-    The trees are cut into ranges of their sorted order, ids breaking ties, so no range can grow
-    beyond its share however alike the vectors are. A query sees the entries in its own range.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [[c.to_numpy(zero_copy_only=False) for c in batch.columns] for batch in batches]
-        if parts:
-            columns = [np.concatenate(column) for column in zip(*parts)]
-            parts.clear()
-            for asked, ids, lengths in closest_strings(*columns, per_tree):
-                yield pa.RecordBatch.from_arrays([pa.array(asked), pa.array(ids, pa.list_(pa.int64())),
-                                                  pa.array(lengths, pa.list_(pa.int8()))], ["query_id", "ids", "lengths"])
-
-    return index.repartitionByRange(tasks, "tree", "string", "id").sortWithinPartitions("tree", "string", "id") \
-        .mapInArrow(run, "query_id bigint, ids array<bigint>, lengths array<tinyint>")
-
-
-def ascend(offered: DataFrame, enough: int, blocks: int) -> DataFrame:
-    """``query_id, block, ids``: the candidates of each query, by the block that holds their vectors.
-
-    All trees go up together: candidates come in the order of their longest prefix in any tree.
-    A query's offers are one short row for each tree.
+    Squared distances from a product are off by rounding. So all rows that may be among the
+    nearest are measured again, by their differences.
     """
-    def merge(table: pa.Table) -> pa.Table:
-        ids, lengths = (np.concatenate([x.flatten().to_numpy(zero_copy_only=False) for x in table.column(name).chunks])
-                        for name in ("ids", "lengths"))
-        order = np.lexsort((-lengths.astype(int), ids))
-        ids, lengths = ids[order], lengths[order]
-        first = np.flatnonzero(np.diff(ids, prepend=-1 if not ids.size else ids[0] - 1))
-        chosen = ids[first][np.argsort(-lengths[first].astype(int), kind="stable")[:enough]]
-        block = chosen % blocks
-        found = np.unique(block)
-        return pa.table({"query_id": pa.array(np.full(len(found), table.column("query_id")[0].as_py())),
-                         "block": pa.array(found), "ids": pa.array([chosen[block == b] for b in found], pa.list_(pa.int64()))})
-
-    return offered.groupBy("query_id").applyInArrow(merge, "query_id bigint, block bigint, ids array<bigint>")
-
-
-def measure(candidates: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
-    """``query_id, id, score``: the ``k`` nearest candidates of each query in each block, by exact distance."""
+    own, found = own.astype(float), []
+    squares = (own * own).sum(1)
+    step = max(1, CELLS // len(own))
+    for start in range(0, len(asked), step):
+        part = asked[start:start + step].astype(float)
+        lengths = (part * part).sum(1)
+        apart = lengths[:, None] + squares - 2 * (part @ own.T)
+        bound = np.partition(apart, k - 1, axis=1)[:, k - 1] if k < len(own) else np.full(len(part), np.inf)
+        row, at = np.nonzero(apart <= (bound + 1e-12 * (lengths + squares.max()))[:, None])
+        score = np.sqrt(((own[at] - part[row]) ** 2).sum(1))
+        order = np.lexsort((ids[at], score, row))
+        row, at, score = row[order], at[order], score[order]
+        best = np.arange(len(row)) - np.searchsorted(row, row) < k
+        found.append((row[best] + start, ids[at[best]], score[best]))
+    return tuple(np.concatenate(column) for column in zip(*found))
+
+
+def measure(asked: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
+    """``query_id, id, score``: the ``k`` nearest vectors of each query in each block."""
     def compare(asks: pa.Table, block: pa.Table) -> pa.Table:
-        out = ([], [], [])
+        row, ids, score = np.zeros(0, int), np.zeros(0, np.int64), np.zeros(0)
         if asks.num_rows and block.num_rows:
-            ids = block.column("id").to_numpy()
-            order = np.argsort(ids)
-            ids = ids[order]
-            own = np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in block.column("vector").chunks]) \
-                .reshape(len(ids), -1)[order]
-            for query, vector, wanted in zip(asks.column("query_id").to_pylist(), asks.column("asked"), asks.column("ids")):
-                wanted = np.sort(wanted.values.to_numpy())
-                apart = own[np.searchsorted(ids, wanted)].astype(float) - vector.values.to_numpy(zero_copy_only=False).astype(float)
-                score = np.sqrt((apart * apart).sum(1))
-                best = np.argsort(score, kind="stable")[:k]
-                for column, found in zip(out, (np.full(len(best), query), wanted[best], score[best])):
-                    column.append(found)
-        return pa.table({name: pa.array(np.concatenate(column) if column else np.zeros(0), kind)
-                         for name, column, kind in zip(("query_id", "id", "score"), out, (pa.int64(), pa.int64(), pa.float64()))})
-
-    return candidates.groupBy("block", "part").cogroup(vectors.groupBy("block", "part")) \
+            row, ids, score = closest(matrix(asks.column("vector")), matrix(block.column("vector")), block.column("id").to_numpy(), k)
+        return pa.table({"query_id": asks.column("id").to_numpy()[row] if len(row) else pa.array([], pa.int64()),
+                         "id": pa.array(ids), "score": pa.array(score)})
+
+    return asked.groupBy("block", "part").cogroup(vectors.groupBy("block", "part")) \
         .applyInArrow(compare, "query_id bigint, id bigint, score double")
 
 
-def nearest(vectors: DataFrame, key: str, vector: str, is_query: Column, k: int = 10, trees: int = 48,
-            per_tree: int = 640, enough: int = 20_000, sample: int = 4096) -> DataFrame:
-    """``query_id, rank, id, score`` of the ``k`` nearest rows found for each query row.
+def nearest(vectors: DataFrame, key: str, vector: str, is_query: Column, k: int = 10) -> DataFrame:
+    """``query_id, rank, id, score`` of the ``k`` nearest rows of each query row, among all rows.
 
     Nearness is Euclidean distance; ties go to the smaller id and a row is no neighbour of its
     own. Vectors that are null or zero or hold null or non-finite components take no part, nor
-    do those of another length than most of the sample. Rows with equal vectors are indexed
-    once, with their ``k + 1`` smallest ids: no others can be among the ``k`` nearest. The
-    directions' medians come from at most ``sample`` vectors; every vector is indexed. With no
-    more than ``per_tree`` vectors the search is exact. The defaults are for the hardest case,
-    directions without any clusters, and find 95% of the true neighbours among 50,000.
+    do those of another length than most. Rows with equal vectors are compared once, with their
+    ``k + 1`` smallest ids: no others can be among the ``k`` nearest. The time grows with the
+    number of queries times that of vectors.
     """
     rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"),
                           F.coalesce(is_query, F.lit(False)).alias("query")).where(usable(F.col("vector")))
-    drawn = rows.select("vector").orderBy(F.xxhash64("id"), "id").limit(sample).collect()
-    sizes = [len(row[0]) for row in drawn]
-    size = max(set(sizes), key=sizes.count) if sizes else 1
-    forest = Forest.fit(np.array([row[0] for row in drawn if len(row[0]) == size] or [[0.0]]), trees)
-    rows = rows.where(F.size("vector") == size)
+    usual = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
+    rows = rows.where(F.size("vector") == (usual["size"] if usual else 0))
     smallest = Window.partitionBy("vector").orderBy("id")
     classes = staged(rows.select("id", "vector").withColumn("place", F.row_number().over(smallest)).where(F.col("place") <= k + 1)
                      .groupBy("vector").agg(F.array_sort(F.collect_list("id")).alias("ids"))
                      .select(F.col("ids")[0].alias("id"), "vector", "ids"), "vector-classes")
     asked = staged(rows.where("query").select("id", "vector"), "vector-queries")
-    n, blocks = classes.count(), classes.count() // BLOCK_VECTORS + 1
-    parts = asked.count() // BLOCK_QUERIES + 1
-    both = classes.select("id", "vector", F.lit(False).alias("query")).union(asked.withColumn("query", F.lit(True)))
-    offered = offers(hashed(both, forest), n * trees // ROWS_PER_TASK + 1, per_tree)
-    part = F.pmod(F.xxhash64("query_id"), F.lit(parts))
-    candidates = ascend(offered, enough, blocks).join(asked.select(F.col("id").alias("query_id"), F.col("vector").alias("asked")), "query_id") \
-        .withColumn("part", part)
-    stored = classes.select("id", "vector", F.pmod("id", F.lit(blocks)).alias("block"),
-                            F.explode(F.sequence(F.lit(0).cast("long"), F.lit(parts - 1).cast("long"))).alias("part"))
-    members = measure(candidates, stored, k + 1).join(classes.select("id", "ids"), "id") \
-        .select("query_id", "score", F.explode("ids").alias("id")).where("id <> query_id")
+    n = classes.count()
+    blocks, parts = max(n // MOST_ROWS, min(n // LEAST_ROWS, TASKS - 1)) + 1, asked.count() // MOST_ROWS + 1
+    dealt = lambda number: F.pmod(F.xxhash64("id"), F.lit(number))
+    each = lambda number: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(number - 1).cast("long")))
+    members = measure(asked.select("id", "vector", dealt(parts).alias("part"), each(blocks).alias("block")),
+                      classes.select("id", "vector", dealt(blocks).alias("block"), each(parts).alias("part")), k + 1) \
+        .join(classes.select("id", "ids"), "id").select("query_id", "score", F.explode("ids").alias("id")).where("id <> query_id")
     return members.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id"))) \
         .where(F.col("rank") <= k).select("query_id", "rank", "id", "score")

@@ -7,14 +7,15 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tiktoken
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
-from spreadlens.llm import (components, language, lines, mixing, near_duplicates, neighbours, quality, sentencepieces,
-                            sharding, token_counts, warc)
+from spreadlens.llm import (components, language, lines, mixing, near_duplicates, neighbours, quality,
+                            sentencepieces, sharding, token_counts, warc)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCUMENTS = "doc_id long, text string, source string, shard string"
@@ -196,6 +197,17 @@ def test_neighbours_equal_brute_force(spark):
         assert own.sort_values("rank").id.tolist() == [i for i in np.lexsort((np.arange(300), apart)) if i != query][:10]
 
 
+def test_neighbours_are_all_found_in_a_larger_table(spark):
+    """Directions without clusters, more than any index of prefixes could offer to each query."""
+    vectors = np.random.default_rng(9).normal(size=(40_000, 64)).astype(np.float32)
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(vectors)), "embedding": pa.array(list(vectors))}))
+    found = neighbours.nearest(table, "vec_id", "embedding", F.col("vec_id") % 1000 == 0).toPandas()
+    assert found.query_id.nunique() == 40
+    for query, own in found.groupby("query_id"):
+        apart = ((vectors.astype(float) - vectors[query].astype(float)) ** 2).sum(1)
+        assert own.sort_values("rank").id.tolist() == np.argsort(apart)[1:11].tolist()
+
+
 def test_section_tokens_add_up(documents, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     with open(path, "rb") as file:

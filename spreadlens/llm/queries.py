@@ -30,7 +30,7 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write every page to WARC archives, equal payloads once, and list the records read back."""
     path = scratch_path(spark, "archive")
     warc.write_archive(warc.archive_records(table(spark, folder, "pages"), "page_id", "url", "html"), path)
-    page = lambda record: F.substring_index(record, ":", -1).cast("long")
+    page = lambda record: F.when(record.startswith("urn:page:"), F.substring_index(record, ":", -1).cast("long"))
     return warc.read_archive(spark, path).select(
         page(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         page(F.col("refers_to")).alias("refers_to"))

@@ -18,11 +18,13 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourceReader, InputPartition,
                                     WriterCommitMessage)
 
+from spreadlens.llm.common import staged
+
 MAGIC = b"\x1f\x8b\x08"
 MANIFEST = "_committed.json"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -231,18 +233,26 @@ def archive_records(pages: DataFrame, key: str, url: str, body: str, id_prefix:
     """The columns that the writer takes, one row per page.
 
     A null body is an empty payload. Of pages with equal payloads the one with the smallest key
-    keeps it and the others refer to that one. Only digests and keys are grouped; Spark can split
-    the join that brings the result back to the pages where one payload is very common.
+    keeps it and the others refer to that one. Pages without a key get a random ``urn:uuid:`` as
+    record id, and keep a payload only if no page with a key has it. Only digests and keys are
+    grouped; Spark can split the join that brings the result back to the pages where one payload
+    is very common.
     """
-    payload = F.coalesce(F.col(body), F.lit("")).cast("binary")
-    rows = pages.select(F.col(key).alias("key"), F.col(url).cast("string").alias("target_uri"), payload.alias("payload"),
-                        F.sha1(payload).alias("sha"))
-    first = pages.groupBy(F.sha1(payload).alias("sha")).agg(F.min(key).alias("first"))
+    def rows(own: DataFrame, record: Column) -> DataFrame:
+        payload = F.coalesce(F.col(body), F.lit("")).cast("binary")
+        return own.select(F.col(key).alias("key"), record.alias("record_id"), F.col(url).cast("string").alias("target_uri"),
+                          payload.alias("payload"), F.sha1(payload).alias("sha"))
+
     record = lambda column: F.concat(F.lit(id_prefix), column.cast("string"))
-    copy = F.col("key") != F.col("first")
-    return rows.join(first, "sha").select(
-        record(F.col("key")).alias("record_id"), "target_uri",
-        F.when(copy, record(F.col("first"))).alias("refers_to"), F.col("sha").alias("payload_digest"),
+    # random ids are drawn once, as the pages are read twice below
+    nameless = staged(rows(pages.where(F.col(key).isNull()), F.concat(F.lit("urn:uuid:"), F.expr("uuid()"))), "pages-without-key")
+    named = rows(pages.where(F.col(key).isNotNull()), record(F.col(key)))
+    first = named.groupBy("sha").agg(F.min("key").alias("key")).select("sha", record(F.col("key")).alias("first"), F.lit(0).alias("place")) \
+        .union(nameless.groupBy("sha").agg(F.min("record_id").alias("first")).withColumn("place", F.lit(1))) \
+        .groupBy("sha").agg(F.min_by("first", "place").alias("first"))
+    copy = F.col("record_id") != F.col("first")
+    return named.union(nameless).join(first, "sha").select(
+        "record_id", "target_uri", F.when(copy, F.col("first")).alias("refers_to"), F.col("sha").alias("payload_digest"),
         F.octet_length("payload").cast("long").alias("payload_bytes"), F.when(~copy, F.col("payload")).alias("payload"))
 
 

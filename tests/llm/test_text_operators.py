@@ -14,7 +14,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
-from spreadlens.llm import (components, language, lines, mixing, near_duplicates, neighbours, quality,
+from spreadlens.llm import (components, language, lines, mixing, near_duplicates, neighbours, quality, queries,
                             sentencepieces, sharding, token_counts, warc)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -66,6 +66,21 @@ def test_archive_of_no_pages(spark, nothing, tmp_path):
     assert warc.read_archive(spark, str(tmp_path / "empty")).count() == 0
 
 
+def test_archive_keeps_pages_without_an_id(spark, tmp_path):
+    """Of one payload a page with an id is the response, or else one of those without."""
+    spark.createDataFrame([(1, "u", "a"), (None, "v", "a"), (None, "w", "b"), (None, "w", "b"), (2, "x", "c")],
+                          "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    path = str(tmp_path / "archive")
+    warc.write_archive(warc.archive_records(spark.read.parquet(str(tmp_path / "pages.parquet")), "page_id", "url", "html"), path)
+    found = warc.read_archive(spark, path).collect()
+    assert len({r.record_id for r in found}) == 5
+    assert sorted(r.payload for r in found if r.payload is not None) == [b"a", b"b", b"c"]
+    assert {r.refers_to for r in found} - {None} <= {r.record_id for r in found if r.payload is not None}
+    listed = queries.archive_pages(spark, str(tmp_path)).collect()
+    assert sorted((r.page_id or 0, r.record_type) for r in listed) == [
+        (0, "response"), (0, "revisit"), (0, "revisit"), (1, "response"), (2, "response")]
+
+
 def test_mix_comes_near_its_targets(spark):
     chance = random.Random(3)
     rows = [(i, chance.choice([None, "a", "b", "c", "d"]), chance.randint(0, 30)) for i in range(3000)]

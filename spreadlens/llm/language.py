@@ -16,6 +16,8 @@ from spreadlens.llm.common import slices
 LENGTHS = (2, 3, 4)
 BUCKETS = 1 << 16
 UNKNOWN = "und"
+#: Subwords from which on texts differ by their subject more than by chance, and the leeway before one is rejected.
+TYPICAL, MARGIN = 30, 4
 #: Letters of any script keep their bytes; other ASCII bytes count as one space between words.
 PLAIN = np.array([b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256)], np.uint8)
 
@@ -40,34 +42,43 @@ def subwords(texts: list[str]) -> tuple[list[np.ndarray], np.ndarray]:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """What a bucket adds to the score of each language, the languages' own scores and the calibration."""
+    """What a bucket adds to the score of each language, the languages' own scores and the calibration.
+
+    ``surprise`` has the negative logarithm of each bucket's share in each language. ``usual`` is
+    the mean of that over a typical text of the language, and ``width`` how far texts are off it.
+    """
 
     languages: tuple[str, ...]
     table: np.ndarray
     bias: np.ndarray
     temperature: float
-    least_score: float
+    surprise: np.ndarray
+    usual: np.ndarray
+    width: float
 
-    def predict(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Index and probability of the best language of each text."""
+    def predict(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Index and probability of the best language of each text, and whether the text is unlike that language."""
         buckets, starts = subwords(texts)
         sizes = np.diff(starts, append=len(buckets[0])) * len(LENGTHS)
         sums = np.stack([sum(np.add.reduceat(column[b], starts, dtype=np.float64) for b in buckets)
                          for column in self.table], 1)
         chances = softmax((sums / sizes[:, None] + self.bias) / self.temperature)
-        return chances.argmax(1), chances.max(1)
+        best = chances.argmax(1)
+        row = np.repeat(best * BUCKETS, sizes // len(LENGTHS))
+        mean = sum(np.add.reduceat(self.surprise.ravel()[row + b], starts, dtype=np.float64) for b in buckets) / sizes
+        return best, chances.max(1), mean > self.usual[best] + self.width * spread(sizes)
 
     def identify(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, list[bool]]:
         """Language, score and whether to reject, of lower-case texts; None stands for a text without letters."""
-        named, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
+        named, scores, rejected = [UNKNOWN] * len(texts), np.zeros(len(texts)), np.ones(len(texts), bool)
         readable = [i for i, text in enumerate(texts) if text is not None]
         if self.languages:
             for start, end in slices([texts[i] for i in readable]):
                 own = readable[start:end]
-                best, scores[own] = self.predict([texts[i] for i in own])
+                best, scores[own], rejected[own] = self.predict([texts[i] for i in own])
                 for i, k in zip(own, best.tolist()):
                     named[i] = self.languages[k]
-        return named, scores, [n == UNKNOWN or s < self.least_score for n, s in zip(named, scores.tolist())]
+        return named, scores, rejected.tolist()
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:
@@ -75,6 +86,31 @@ def softmax(scores: np.ndarray) -> np.ndarray:
     return powers / powers.sum(-1, keepdims=True)
 
 
+def spread(sizes: np.ndarray) -> np.ndarray:
+    """How much the mean surprise of texts with so many subwords varies, against that of very long ones."""
+    return np.sqrt(1 + TYPICAL / sizes)
+
+
+def surprises(rows: list[tuple[str, np.ndarray, np.ndarray]], languages: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray, float]:
+    """``surprise``, ``usual`` and ``width`` of a model, from (language, buckets, shares).
+
+    Each text is judged by the other texts of its language, as a new one would be. Texts may be
+    off the usual by ``MARGIN`` times what all but a hundredth of them are.
+    """
+    shares_of, texts_of = np.zeros((len(languages), BUCKETS)), np.zeros(len(languages))
+    for language, buckets, shares in rows:
+        shares_of[languages.index(language), buckets] += shares
+        texts_of[languages.index(language)] += 1
+    cost = lambda share: -np.log(0.99 * np.maximum(share, 0) + 0.01 / BUCKETS)
+    own = np.array([languages.index(language) for language, _, _ in rows])
+    means = np.array([shares @ cost((shares_of[k, buckets] - shares) / max(1, texts_of[k] - 1))
+                      for k, (_, buckets, shares) in zip(own, rows)])
+    usual = np.array([np.median(means[own == k]) for k in range(len(languages))])
+    # most texts have a subword that occurs once, so the smallest share tells their size
+    off = (means - usual[own]) / spread(np.array([1 / shares.min() for _, _, shares in rows]))
+    return cost(shares_of / texts_of[:, None]).astype(np.float32), usual, float(MARGIN * max(np.quantile(off, 0.99), 0.1))
+
+
 def bags(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
     """Each text as its distinct buckets and their shares: at most ``BUCKETS`` of them, however long it is."""
     out = []
@@ -91,12 +127,13 @@ def fit(rows: list[tuple[str, np.ndarray, np.ndarray]], dimensions: int = 16, ep
     """Train on (language, buckets, shares) by stochastic gradient descent.
 
     A fifth of the rows is kept out. On it the temperature is chosen so that the mean score is
-    the share of texts named rightly (counting one more of either kind), and the least score for acceptance is half of the lowest score with which a
-    text was still named rightly: rejection is for texts unlike any that were seen.
+    the share of texts named rightly (counting one more of either kind). The score only weighs the
+    languages against each other; ``surprises`` tells texts that are in none of them.
     """
     languages = tuple(sorted({row[0] for row in rows}))
     if not languages:
-        return LanguageModel((), np.zeros((0, BUCKETS), np.float32), np.zeros(0), 1.0, 1.0)
+        none = np.zeros((0, BUCKETS), np.float32)
+        return LanguageModel((), none, np.zeros(0), 1.0, none, np.zeros(0), 0.0)
     chance = np.random.default_rng(seed)
     rows = [rows[i] for i in chance.permutation(len(rows))]
     kept_out = rows[:len(rows) // 5] if len(rows) >= 5 * len(languages) else rows
@@ -121,9 +158,7 @@ def fit(rows: list[tuple[str, np.ndarray, np.ndarray]], dimensions: int = 16, ep
     right = np.array([languages.index(language) for language, _, _ in kept_out])
     share_right = ((scores.argmax(1) == right).sum() + 1) / (len(right) + 2)
     temperature = min(np.geomspace(0.05, 20, 100), key=lambda t: abs(softmax(scores / t).max(1).mean() - share_right))
-    chances = softmax(scores / temperature)
-    named = chances.max(1)[chances.argmax(1) == right]
-    return LanguageModel(languages, table, bias, float(temperature), float(named.min() / 2) if named.size else 0.0)
+    return LanguageModel(languages, table, bias, float(temperature), *surprises(rows, languages))
 
 
 def train(labelled: DataFrame, key: str, text: str, language: str, per_language: int = 400) -> LanguageModel:
@@ -165,7 +200,7 @@ def identify(documents: DataFrame, key: str, text: str, model: LanguageModel) ->
 
     A null text or one without any letter has the language ``und``, score 0, and is rejected; so
     is every text if the model knows no language. Other texts get the likeliest language. They
-    are rejected if its probability is below the model's least score.
+    are rejected if their subwords are far rarer in it than those of the texts it was learned from.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

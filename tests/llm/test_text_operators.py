@@ -250,3 +250,13 @@ def test_languages_are_told_apart(spark, nothing):
     assert all(found[i].language == "und" and found[i].rejected and found[i].score == 0 for i in (900, 901))
     assert language.accepted(table, "text", model).count() == 200
     assert language.train(nothing, "doc_id", "text", "source").languages == ()
+
+
+def test_texts_in_unknown_languages_are_rejected(spark):
+    """Three invented languages, of which the model learns two."""
+    chance = random.Random(8)
+    letters = {"xx": "aaeeiimnrst", "yy": "oouukkzzgbd", "zz": "clfvhwpqjyx"}
+    rows = [(i, sentence(chance, 30, letters[name]), name) for i in range(300) for name in [chance.choice(["xx", "yy", "zz"])]]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.train(table.where("doc_id < 150 and lang <> 'zz'"), "doc_id", "text", "lang")
+    assert all(r.rejected == (rows[r.doc_id][2] == "zz") for r in language.identify(table, "doc_id", "text", model).collect())

@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 
 from spreadlens.llm.common import packed, staged
 
+#: Hashes of runs are polynomials in this number, modulo 2**64.
+BASE = np.uint64(0x9E3779B97F4A7C15)
+BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+
 
 def anchors(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
     """Pairs of equal lines, each line once in either text, whose places rise in both.
@@ -63,11 +67,37 @@ def align(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
+def shared_runs(later: np.ndarray, earlier: np.ndarray, sizes: np.ndarray, least: int) -> np.ndarray:
+    """Places of the later text's lines in runs of ``least`` characters or more that the earlier text has anywhere.
+
+    Every line of such a run is in a shortest run of that length from some line on, or in one
+    back from some line. So only these are looked up, two for each line.
+    """
+    def shortest(codes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        ends = np.cumsum(sizes)
+        begins, places = ends - sizes, np.arange(len(codes))
+        start = np.concatenate((places, np.searchsorted(begins, ends - least, "right") - 1))
+        stop = np.concatenate((np.searchsorted(ends, begins + least) + 1, places + 1))
+        inside = (start >= 0) & (stop <= len(codes))
+        start, stop = start[inside], stop[inside]
+        powers, inverse = (np.cumprod(np.full(len(codes), base)) for base in (BASE, BASE_INVERSE))
+        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * powers)))
+        return start, stop, (sums[stop] - sums[start]) * inverse[start]
+
+    known, at = np.unique(later, return_index=True)
+    place = np.minimum(np.searchsorted(known, earlier), len(known) - 1)
+    start, stop, runs = shortest(later, sizes)
+    found = np.isin(runs, shortest(earlier, np.where(known[place] == earlier, sizes[at[place]], 0))[2])
+    edges = np.bincount(start[found], minlength=len(later) + 1) - np.bincount(stop[found], minlength=len(later) + 1)
+    return np.flatnonzero(np.cumsum(edges)[:-1] > 0)
+
+
 def common_blocks(later: Sequence[int], earlier: Sequence[int], sizes: Sequence[int], least: int) -> list[int]:
     """Places of the later text's lines in common blocks of ``least`` characters or more.
 
     A block is a run of matched lines without a gap in either text. What is left is aligned
-    again until no block comes up, so passages in another order are found too.
+    again until no block comes up. An alignment follows the order of most lines, however short,
+    so passages that stand across it are then looked up wherever they are.
     """
     removed, left = [], list(range(len(later)))
     while left:
@@ -84,6 +114,9 @@ def common_blocks(later: Sequence[int], earlier: Sequence[int], sizes: Sequence[
         gone = set(blocks)
         removed.extend(left[i] for i in blocks)
         left = [place for i, place in enumerate(left) if i not in gone]
+    if left:
+        across = shared_runs(np.array(later, np.int64), np.array(earlier, np.int64), np.array(sizes, np.int64), least)
+        removed = {*removed, *across.tolist()}
     return sorted(removed)
 
 

@@ -139,6 +139,18 @@ def test_alignment_covers_common_lines():
     assert lines.align([5, 5, 5], [5, 5]) == [(0, 0), (1, 1)]
 
 
+def test_passages_across_the_order_of_short_lines_go():
+    """Lines as numbers: 1 and 2 are short and common, 9 is a passage of 300 characters."""
+    assert lines.common_blocks([9, 1, 7, 2], [1, 5, 2, 6, 9], [300, 4, 5, 5], 150) == [0]
+    chance = random.Random(6)
+    for _ in range(300):
+        earlier, later = ([chance.randrange(6) for _ in range(chance.randint(1, 14))] for _ in range(2))
+        size = [0, 10, 20, 40, 60, 80]
+        common = {p for i in range(len(later)) for j in range(i + 1, len(later) + 1) if sum(size[x] for x in later[i:j]) >= 100
+                  and any(earlier[a:a + j - i] == later[i:j] for a in range(len(earlier))) for p in range(i, j)}
+        assert lines.common_blocks(later, earlier, [size[x] for x in later], 100) == sorted(common)
+
+
 def test_shards_grow_only_into_the_new_one(documents, texts, nothing):
     rows = sharding.assign_shards(documents, "doc_id", 4).select("row.doc_id", "shard", "slot", "grown_shard").toPandas()
     assert len(rows) == len(texts) and ((rows.shard == rows.grown_shard) | (rows.grown_shard == 4)).all()

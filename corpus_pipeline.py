@@ -14,6 +14,16 @@ from spreadlens.llm.common import staged
 from spreadlens.llm.queries import document_sizes, tokenizer_file
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a ``row_key`` that no two rows share, in the order of ``doc_id``, rows without one last.
+
+    Repeated and missing ids thus keep no row from being compared.
+    """
+    tied = docs.withColumn("row_key", F.monotonically_increasing_id())
+    return staged(tied.orderBy(F.col("doc_id").asc_nulls_last(), "row_key").withColumn("row_key", F.monotonically_increasing_id()),
+                  "numbered-documents")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters and those whose language the model can't tell."""
     return language.accepted(docs, "text", language.train(docs, "doc_id", "text", "lang"))
@@ -21,15 +31,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take out passages that an earlier document has; a document of nothing else goes."""
-    found = lines.drop_repeated(docs, "doc_id", "text").where((F.size("removed") == 0) | (F.length("text") > 0))
+    found = lines.drop_repeated(numbered(docs), "row_key", "text").where((F.size("removed") == 0) | (F.length("text") > 0))
     changed = {"text": F.col("text"), "n_chars": F.when(F.size("removed") > 0, F.length("text").cast("long")).otherwise(F.col("row.n_chars"))}
     return found.select(*[changed.get(name, F.col(f"row.`{name}`")).alias(name) for name in docs.columns])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of near duplicates keep the one with the smallest id."""
-    others = near_duplicates.near_duplicates(docs, "doc_id", "text").where("id <> component_id").select(F.col("id").alias("other"))
-    return docs.join(others, docs["doc_id"] == others["other"], "left_anti")
+    """Of near duplicates keep one row, that with the smallest id."""
+    rows = numbered(docs)
+    others = near_duplicates.near_duplicates(rows, "row_key", "text").where("id <> component_id").select(F.col("id").alias("other"))
+    return rows.join(others, rows["row_key"] == others["other"], "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

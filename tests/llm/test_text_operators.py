@@ -14,6 +14,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
+import corpus_pipeline
 from spreadlens.llm import (components, language, lines, mixing, near_duplicates, neighbours, quality, queries,
                             sentencepieces, sharding, token_counts, warc)
 
@@ -272,3 +273,15 @@ def test_texts_in_unknown_languages_are_rejected(spark):
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     model = language.train(table.where("doc_id < 150 and lang <> 'zz'"), "doc_id", "text", "lang")
     assert all(r.rejected == (rows[r.doc_id][2] == "zz") for r in language.identify(table, "doc_id", "text", model).collect())
+
+
+def test_one_row_of_each_group_stays(spark):
+    """Repeated rows and rows without an id are documents like any other."""
+    chance = random.Random(12)
+    one, two, three = (sentence(chance, 60) for _ in range(3))
+    docs = spark.createDataFrame([(3, one), (3, one), (None, one), (None, two), (None, two), (5, three), (4, three)],
+                                 "doc_id long, text string").withColumn("n_chars", F.length("text").cast("long"))
+    for stage in (corpus_pipeline.keep_one_of_each_group, corpus_pipeline.drop_repeated_lines):
+        found = stage(spark, docs, "")
+        assert found.columns == docs.columns
+        assert sorted((r.doc_id or 0, r.text) for r in found.collect()) == [(0, two), (3, one), (4, three)]

@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spreadlens.llm import (language, lines, mixing, near_duplicates, neighbours, quality, sentencepieces, sharding,
-                            token_counts, warc)
+from spreadlens.llm import (alignment, hard_negatives, language, lines, mixing, near_duplicates, neighbours, quality, repeats,
+                            sentencepieces, sharding, token_counts, warc)
 from spreadlens.llm.common import words
 from spreadlens.session import scratch_path
 
@@ -107,3 +107,26 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.train(documents.where(~held_out(F.col("doc_id"))), "doc_id", "text", "lang")
     return language.identify(documents, "doc_id", "text", model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("language").alias("lang_pred"), "score", "rejected")
+
+
+def align_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers stand to each other in every document."""
+    return alignment.align_tokenizers(table(spark, folder, "documents"), "doc_id", "text",
+                                      tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the strings of 400 bytes that occur more than once."""
+    gone = F.aggregate("removed", F.lit(0).cast("long"), lambda so_far, span: so_far + span["end"] - span["start"])
+    return repeats.remove_repeats(table(spark, folder, "documents"), "doc_id", "text").select(
+        F.col("row.doc_id").alias("doc_id"), (F.octet_length("kept") + gone).alias("n_bytes"), gone.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def mine_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth vector and its 5 best of the same label, rows of other labels that score almost as high.
+
+    A seventh of the labels is moved on by one, as wrong labels would be.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(table(spark, folder, "embeddings"), "vec_id", label, "embedding", F.col("vec_id") % 100 == 0)

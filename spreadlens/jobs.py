@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spreadlens.operators import feeds, monitor, premium as prem, routes as rt, ticks as tk
+from spreadlens.operators import feeds, monitor, premium as prem, routes as rt, ticks as tk, transfers
 from spreadlens.operators.dimensions import route_fee_table as _route_fee_table
 from spreadlens.plans import batch
 from spreadlens.schemas import PRICE_COLUMNS
@@ -89,6 +89,14 @@ def premium_summary(spark: SparkSession, root: str) -> DataFrame:
     return prem.premium_summary(_premiums(spark, root))
 
 
+def premium_in_krw(spark: SparkSession, root: str) -> DataFrame:
+    return prem.premium_in_krw(_usable(spark, root), feeds.krw_quotes(_responses(spark, root)), read_table(spark, root, "official_rates"))
+
+
+def premium_persistence(spark: SparkSession, root: str) -> DataFrame:
+    return prem.premium_persistence(_premiums(spark, root))
+
+
 def premium_alerts(spark: SparkSession, root: str) -> DataFrame:
     return monitor.premium_alerts(_premiums(spark, root), read_table(spark, root, "alert_rules"))
 
@@ -147,6 +155,14 @@ def route_profit_daily(spark: SparkSession, root: str) -> DataFrame:
     return rt.route_profit_daily(route_profit(spark, root))
 
 
+def route_profit_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return rt.route_profit_alerts(route_profit(spark, root), read_table(spark, root, "route_alert_rules"))
+
+
+def transfer_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return transfers.transfer_backtest(_usable(spark, root), _routes(spark, root), read_table(spark, root, "withdraw_fees"))
+
+
 # Dashboard panels ------------------------------------------------------------------------
 
 def market_overview(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadlens.functions import (
-    finite_or_null, is_number_kind, is_object_kind, member, number_of, parse_json, starts_array, starts_object, with_members,
+    finite_or_null, is_number_kind, is_object_kind, is_usable_price, member, number_of, parse_json, starts_array,
+    starts_object, with_members,
 )
 from spreadlens.functions.jsonfields import END, closed
 from spreadlens.functions.numbers import FLOAT_GRAMMAR
@@ -228,6 +229,16 @@ def krw_usdt_rates(responses: DataFrame) -> DataFrame:
     )
 
 
+def krw_quotes(responses: DataFrame) -> DataFrame:
+    """``symbol, exchange_name, price, timestamp``: Bithumb's quotes as fetched, in KRW, landed copies once."""
+    quoted = responses.filter((F.col("exchange_name") == "Bithumb") & F.upper("market").startswith("KRW-")
+                              & ~_is_rate_market(F.col("market")))
+    parsed = parse_responses(quoted).filter(F.col("early_reason").isNull() & is_usable_price(F.col("last_price")))
+    return parsed.dropDuplicates(["poll_id", "market"]).select(
+        F.upper(F.substring("market", 5, 1 << 30)).alias("symbol"), "exchange_name", F.col("last_price").alias("price"),
+        F.col("fetched_at").alias("timestamp"))
+
+
 def market_keys(markets: DataFrame) -> DataFrame:
     """(exchange_name, upper-cased market) of the universe, one row each, with its symbol."""
     return markets.groupBy("exchange_name", F.upper("market").alias("market_key")).agg(

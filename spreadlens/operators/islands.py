@@ -1,15 +1,16 @@
-"""Islands in time series: numbering maximal stretches of a key's rows without ordering
-its whole history in one task.
+"""Islands in time series: maximal stretches of a key's rows, without ordering its whole
+history in one task.
 
-Rows are ordered within (key, UTC day) partitions. Small per-(key, day) tables carry what
-crosses midnight: the previous day's last value, and a running count of stretches begun
-on earlier days. A hot key therefore spreads over its days, and each day of one key is
-bounded by time, not by the key's share of the data.
+Rows are ordered within (key, UTC day) partitions, and small tables carry what crosses
+midnight. A hot key therefore spreads over its days, and each day of one key is bounded by
+time, not by the key's share of the data.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadlens.functions import utc_date
@@ -32,39 +33,32 @@ def join_same_market_day(rows: DataFrame, per_day: DataFrame, keys=("symbol", "e
     return joined.drop(*[f"_day_{k}" for k in keys])
 
 
-def with_previous(rows: DataFrame, keys, value: str, time: str = "timestamp") -> DataFrame:
-    """Adds ``day`` and ``previous``: ``value`` at the same key's previous row in time.
-
-    Ordering a key's whole history in one task does not scale, so rows are ordered within
-    (key, UTC day) partitions, and a small per-day table supplies the previous non-empty
-    day's last value for each day's first row.
-    """
-    keys = list(keys)
-    dated = rows.withColumn("day", utc_date(F.col(time)))
-    day_last = dated.groupBy(*keys, "day").agg(F.max_by(value, time).alias("_day_last"))
-    prev_day = day_last.withColumn(
-        "_prev_day_last", F.lag("_day_last").over(Window.partitionBy(*keys).orderBy("day"))
-    ).select(*keys, "day", "_prev_day_last")
-    in_day = Window.partitionBy(*keys, "day").orderBy(time)
-    previous = F.coalesce(F.lag(value).over(in_day), F.col("_prev_day_last"))
-    joined = join_same_market_day(dated, prev_day, keys=(*keys, "day"))
-    return joined.withColumn("previous", previous).drop("_prev_day_last")
-
+def runs(rows: DataFrame, keys, goes_on: Callable[[Column, Column], Column], totals: dict[str, tuple[Column, Callable]],
+         time: str = "timestamp") -> DataFrame:
+    """One row for each maximal stretch of a key's rows in which every row goes on from the one before.
 
-def number_runs(flagged: DataFrame, keys, starts: str, time: str = "timestamp") -> DataFrame:
-    """Adds ``run``: a number shared by each maximal stretch of a key's rows in time.
+    ``goes_on(previous, current)`` gets two rows as structs of all columns but the keys. ``totals``
+    names what is kept of a stretch: an aggregate over rows, and the function that merges it.
+    Returns the keys, the ``first`` and ``last`` row, and the totals.
 
-    ``starts`` (1 or 0) marks rows that open a new stretch; ``day`` must be present, as
-    added by :func:`with_previous`. Each day's count of starts becomes a running offset in
-    a small per-day table, so every row gets a number that is global within its key.
+    Stretches are found within (key, UTC day), where each shrinks to one row. Only a day's first
+    and last stretch can be part of a longer one, so only these are put in order over all days.
     """
     keys = list(keys)
-    in_day = Window.partitionBy(*keys, "day").orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
-    counted = flagged.withColumn("_run_in_day", F.sum(starts).over(in_day))
-    offsets = counted.groupBy(*keys, "day").agg(F.sum(starts).alias("_day_starts")).withColumn(
-        "_offset",
-        F.coalesce(F.sum("_day_starts").over(
-            Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select(*keys, "day", "_offset")
-    numbered = join_same_market_day(counted, offsets, keys=(*keys, "day"))
-    return numbered.withColumn("run", F.col("_offset") + F.col("_run_in_day")).drop("_offset", "_run_in_day")
+    row = F.struct(*[F.col(name) for name in rows.columns if name not in keys])
+    in_day = Window.partitionBy(*keys, "_day").orderBy(time)
+    follows = lambda previous, current: F.coalesce(goes_on(previous, current), F.lit(False))
+    numbered = rows.withColumns({"_day": utc_date(F.col(time)), "_row": row}) \
+        .withColumn("_starts", (~follows(F.lag("_row").over(in_day), F.col("_row"))).cast("int")) \
+        .withColumn("_run", F.sum("_starts").over(in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    in_days = numbered.groupBy(*keys, "_day", "_run").agg(
+        F.min_by("_row", time).alias("first"), F.max_by("_row", time).alias("last"), *[part.alias(name) for name, (part, _) in totals.items()])
+    inner = (F.col("_run") > 1) & (F.col("_run") < F.max("_run").over(Window.partitionBy(*keys, "_day")))
+    placed = in_days.withColumn("_inner_day", F.when(inner, F.col("_day")))
+    across = Window.partitionBy(*keys, "_inner_day").orderBy(f"first.{time}")
+    continued = (F.col("_run") == 1) & follows(F.lag("last").over(across), F.col("first"))
+    stitched = placed.withColumn("_starts", (~continued).cast("int")) \
+        .withColumn("_run", F.sum("_starts").over(across.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return stitched.groupBy(*keys, "_inner_day", "_run").agg(
+        F.min_by("first", f"first.{time}").alias("first"), F.max_by("last", f"last.{time}").alias("last"),
+        *[merge(name).alias(name) for name, (_, merge) in totals.items()]).drop("_inner_day", "_run")

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spreadlens.functions import floor_time, is_usable_price, utc_date
 from spreadlens.operators.dimensions import EXCHANGES, venue_group
-from spreadlens.operators.islands import join_same_market_day, number_runs, with_previous
+from spreadlens.operators.islands import join_same_market_day, runs
 from spreadlens.operators.premium import PREMIUM_WINDOWS_CTE
 from spreadlens.operators.ticks import USABLE_TICKS_CTE
 
@@ -120,26 +120,19 @@ def stale_quotes(ticks: DataFrame, min_ticks: int = 3, max_gap_seconds: int = 60
     """Runs of at least ``min_ticks`` consecutive usable ticks of a market at one unchanged price.
 
     A feed that keeps answering with the same last price is frozen, not quiet, and unlike a
-    gap it still looks alive. So more than ``max_gap_seconds`` without a tick end a run. Runs are islands found per (market, UTC day) and stitched
-    across midnight (:func:`with_previous`, :func:`number_runs`), so no market's whole
-    history is ordered in one task; a run may span days.
+    gap it still looks alive. More than ``max_gap_seconds`` without a tick end a run. A run may
+    span days.
     """
+    def frozen(previous: Column, current: Column) -> Column:
+        silence = F.unix_micros(current["timestamp"]) - F.unix_micros(previous["timestamp"])
+        return (current["price"] == previous["price"]) & (silence <= F.lit(max_gap_seconds * _MICROS))
+
     market = ["symbol", "exchange_name"]
-    quotes = ticks.select(*market, "price", "timestamp", F.struct("price", "timestamp").alias("quote"))
-    rows = with_previous(quotes, market, "quote")
-    silence = F.unix_micros("timestamp") - F.unix_micros("previous.timestamp")
-    goes_on = (F.col("price") == F.col("previous.price")) & (silence <= F.lit(max_gap_seconds * _MICROS))
-    starts = F.when(goes_on, 0).otherwise(1)
-    numbered = number_runs(rows.withColumn("starts", starts), market, "starts")
-    runs = numbered.groupBy(*market, "run").agg(
-        F.first("price").alias("price"),
-        F.min("timestamp").alias("run_start"),
-        F.max("timestamp").alias("run_end"),
-        F.count("*").alias("ticks"),
-    )
-    seconds = ((F.unix_micros("run_end") - F.unix_micros("run_start")) / F.lit(_MICROS)).cast("long")
-    return runs.filter(F.col("ticks") >= F.lit(min_ticks)).select(
-        *market, "price", "run_start", "run_end", "ticks", seconds.alias("stale_seconds"))
+    found = runs(ticks.select(*market, "price", "timestamp"), market, frozen, {"ticks": (F.count("*"), F.sum)})
+    seconds = ((F.unix_micros("last.timestamp") - F.unix_micros("first.timestamp")) / F.lit(_MICROS)).cast("long")
+    return found.filter(F.col("ticks") >= F.lit(min_ticks)).select(
+        *market, "first.price", F.col("first.timestamp").alias("run_start"), F.col("last.timestamp").alias("run_end"),
+        "ticks", seconds.alias("stale_seconds"))
 
 
 def exchange_spread(prices: DataFrame) -> DataFrame:

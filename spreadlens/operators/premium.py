@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spreadlens.functions import utc_date
+from spreadlens.functions import is_usable_price, utc_date
+from spreadlens.operators.asof import asof_join
 from spreadlens.operators.dimensions import EXCHANGES, FOREIGN_EXCHANGES, KOREAN_EXCHANGES, ROUTES
 from spreadlens.operators.ticks import USABLE_TICKS_CTE
 
@@ -77,6 +78,37 @@ def premium(ticks: DataFrame, duration: str = WINDOW) -> DataFrame:
     )
 
 
+def premium_in_krw(ticks: DataFrame, krw_quotes: DataFrame, official_rates: DataFrame, duration: str = WINDOW) -> DataFrame:
+    """The premium with Korean prices turned into dollars by the official rate, one USDT counting as one dollar.
+
+    :func:`premium` gets its USDT prices from Korea, so a premium on USDT itself cancels out there;
+    here it shows. Each quote takes the latest rate published until then, also over nights and
+    weekends. Of rates published again for the same time the later entry counts.
+    """
+    rates = official_rates.where(is_usable_price(F.col("krw_per_usd"))) \
+        .groupBy(F.col("published_at").alias("timestamp")).agg(F.max_by("krw_per_usd", "rate_id").alias("krw_per_usd"))
+    rated = asof_join(krw_quotes, rates, [], "krw_per_usd", slice_seconds=600).where("krw_per_usd is not null")
+    dollars = rated.withColumn("price", F.col("price") / F.col("krw_per_usd")).drop("krw_per_usd")
+    foreign = ticks.where(F.col("exchange_name").isin(*FOREIGN_EXCHANGES)).select(*dollars.columns)
+    return premium(foreign.unionByName(dollars), duration)
+
+
+def premium_persistence(premiums: DataFrame, delays=(3, 6, 15, 30, 60)) -> DataFrame:
+    """How the premium some minutes later depends on the present one, as a least-squares line per symbol and delay.
+
+    Coins take time to arrive, so a premium is only worth what is left of it by then. A slope near
+    one means that it lasts, near zero that it is gone. Windows without a partner exactly so much
+    later count nowhere. If all present premiums are equal there is no line.
+    """
+    now = premiums.select("symbol", F.explode(F.array(*[F.lit(d) for d in delays])).alias("delay_minutes"), F.col("profit_percent").alias("now"),
+                          "timestamp").withColumn("timestamp", F.col("timestamp") + F.make_dt_interval(mins=F.col("delay_minutes")))
+    pairs = now.join(premiums.select("symbol", "timestamp", F.col("profit_percent").alias("later")), ["symbol", "timestamp"])
+    varied = F.min("now") < F.max("now")
+    return pairs.groupBy("symbol", "delay_minutes").agg(
+        F.count("*").alias("pairs"), F.avg("now").alias("mean_now"), F.avg("later").alias("mean_later"),
+        F.when(varied, F.regr_slope("later", "now")).alias("slope"), F.when(varied, F.regr_intercept("later", "now")).alias("intercept"))
+
+
 def pair_premium(ticks: DataFrame, duration: str = WINDOW) -> DataFrame:
     """Premium per exchange pair: each Korean exchange's mean over each foreign one's.
 
@@ -225,3 +257,42 @@ SELECT symbol, count(*) AS windows, max("timestamp") AS latest_timestamp,
        avg(profit_percent) AS avg_percent
 FROM premium GROUP BY symbol
 """
+
+PREMIUM_PERSISTENCE_SQL = "WITH " + PREMIUM_WINDOWS_CTE + """
+SELECT a.symbol, d.delay_minutes, count(*) AS pairs, avg(a.profit_percent) AS mean_now, avg(b.profit_percent) AS mean_later,
+       CASE WHEN min(a.profit_percent) < max(a.profit_percent) THEN regr_slope(b.profit_percent, a.profit_percent) END AS slope,
+       CASE WHEN min(a.profit_percent) < max(a.profit_percent) THEN regr_intercept(b.profit_percent, a.profit_percent) END AS intercept
+FROM premium a CROSS JOIN (SELECT unnest([3, 6, 15, 30, 60])::INTEGER AS delay_minutes) d
+JOIN premium b ON b.symbol = a.symbol AND b."timestamp" = a."timestamp" + to_minutes(d.delay_minutes)
+GROUP BY a.symbol, d.delay_minutes
+"""
+
+PREMIUM_IN_KRW_SQL = "WITH " + USABLE_TICKS_CTE + f""",
+bodies AS (
+  SELECT DISTINCT poll_id, upper(substr(market, 5)) AS symbol, fetched_at, body::JSON AS v
+  FROM responses
+  WHERE exchange_name = 'Bithumb' AND upper(market) LIKE 'KRW-%' AND upper(market) <> 'KRW-USDT'
+    AND json_valid(body) AND json_type(body::JSON) = 'ARRAY'
+),
+parsed AS (
+  SELECT symbol, fetched_at, v ->> '$[0].trade_price' AS text FROM bodies
+  WHERE json_type(v, '$[0].trade_price') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'VARCHAR')
+    AND len(list_distinct(json_keys(v, '$[0]'))) = len(json_keys(v, '$[0]'))
+),
+quotes AS (
+  SELECT symbol, fetched_at, text::DOUBLE AS krw FROM parsed
+  WHERE regexp_full_match(text, '[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?') AND text::DOUBLE > 0 AND isfinite(text::DOUBLE)
+),
+rates AS (
+  SELECT published_at, arg_max(krw_per_usd, rate_id) AS krw_per_usd FROM official_rates
+  WHERE krw_per_usd > 0 AND isfinite(krw_per_usd) GROUP BY published_at
+),
+ticks AS (
+  SELECT symbol, "timestamp", price, NULL AS dollars FROM usable WHERE exchange_name IN ('Binance', 'Kucoin')
+  UNION ALL
+  SELECT q.symbol, q.fetched_at, NULL, q.krw / r.krw_per_usd FROM quotes q ASOF JOIN rates r ON q.fetched_at >= r.published_at
+),
+windows AS (SELECT symbol, {_WINDOW_START} AS ws, avg(price) AS foreign_avg, avg(dollars) AS korean_avg FROM ticks GROUP BY ALL)
+SELECT ws AS "timestamp", foreign_avg, korean_avg, (korean_avg - foreign_avg) / foreign_avg * 100 AS profit_percent, symbol
+FROM windows WHERE foreign_avg IS NOT NULL AND korean_avg IS NOT NULL
+"""

@@ -16,11 +16,11 @@ from spreadlens.operators.dimensions import (
     EXCHANGES, FOREIGN_EXCHANGES, KOREAN_EXCHANGES, LEGACY_FEE_ASSETS,
     LEGACY_TRADE_FEE_RATES, LEGACY_WITHDRAW_FEES, ROUTES,
 )
-from spreadlens.operators.islands import number_runs, with_previous
+from spreadlens.operators.islands import runs
 from spreadlens.operators.ticks import USABLE_TICKS_CTE
 
-
 _MICROS = 1_000_000
+ROUTE_KEY = ["symbol", "exchange_pair"]
 
 
 def fee_cost(price: Column, buy_keep: Column, withdraw_fee: Column, sell_keep: Column) -> Column:
@@ -187,32 +187,47 @@ def route_profit_daily(profits: DataFrame) -> DataFrame:
     )
 
 
+def profit_runs(profits: DataFrame, max_step_seconds: int) -> DataFrame:
+    """Stretches of a route's buckets with a positive profit, each at most so long after the one before.
+
+    ``first`` and ``last`` row, number of ``buckets``, ``peak_profit`` and ``total_profit`` of each.
+    """
+    def stays_positive(previous: Column, current: Column) -> Column:
+        step = F.unix_micros(current["timestamp"]) - F.unix_micros(previous["timestamp"])
+        return ((current["profit_value"] > 0) == (previous["profit_value"] > 0)) & (step <= F.lit(max_step_seconds * _MICROS))
+
+    totals = {"buckets": (F.count("*"), F.sum), "peak_profit": (F.max("profit_value"), F.max), "total_profit": (F.sum("profit_value"), F.sum)}
+    return runs(profits.select(*ROUTE_KEY, "profit_value", "timestamp"), ROUTE_KEY, stays_positive, totals) \
+        .where(F.col("first.profit_value") > 0)
+
+
+def _episode_end(bucket_seconds: int) -> Column:
+    return F.timestamp_micros(F.unix_micros("last.timestamp") + F.lit(bucket_seconds * _MICROS)).alias("episode_end")
+
+
 def profit_episodes(profits: DataFrame, bucket_seconds: int = 5) -> DataFrame:
-    """Stretches of consecutive buckets in which a route's two-price profit stays positive.
+    """Stretches of consecutive buckets in which a route's two-price profit stays positive."""
+    return profit_runs(profits, bucket_seconds).select(
+        *ROUTE_KEY, F.col("first.timestamp").alias("episode_start"), _episode_end(bucket_seconds), "buckets", "peak_profit",
+        (F.col("total_profit") / F.col("buckets")).alias("avg_profit"))
+
 
-    A positive bucket continues an episode when the route's previous positive bucket is
-    exactly one bucket earlier. Episodes are islands per (symbol, route) found the same
-    way as frozen quotes, so a route's whole history is never ordered in one task.
+def route_profit_alerts(profits: DataFrame, rules: DataFrame, max_step_seconds: int = 180, bucket_seconds: int = 5) -> DataFrame:
+    """One notice for each rule and profitable episode that lasts longer or peaks higher than the rule says.
+
+    Polls skip buckets, so an episode goes on over up to ``max_step_seconds`` without a price; a bucket
+    without profit ends it. A rule without an exchange pair watches all routes of its symbol.
+    A missing threshold never fires.
     """
-    route = ["symbol", "exchange_pair"]
-    positive = profits.filter(F.col("profit_value") > 0).select(*route, "profit_value", "timestamp")
-    rows = with_previous(positive.withColumn("_bucket", F.col("timestamp")), route, "_bucket")
-    step = F.lit(bucket_seconds * _MICROS)
-    follows = F.unix_micros("timestamp") - F.unix_micros("previous") == step
-    starts = F.when(F.col("previous").isNull() | ~follows, 1).otherwise(0)
-    numbered = number_runs(rows.withColumn("starts", starts), route, "starts")
-    episodes = numbered.groupBy(*route, "run").agg(
-        F.min("timestamp").alias("episode_start"),
-        F.max("timestamp").alias("last_bucket"),
-        F.count("*").alias("buckets"),
-        F.max("profit_value").alias("peak_profit"),
-        F.avg("profit_value").alias("avg_profit"),
-    )
-    return episodes.select(
-        *route, "episode_start",
-        F.timestamp_micros(F.unix_micros("last_bucket") + step).alias("episode_end"),
-        "buckets", "peak_profit", "avg_profit",
-    )
+    seconds = ((F.unix_micros("episode_end") - F.unix_micros("episode_start")) / F.lit(_MICROS)).cast("long")
+    episodes = profit_runs(profits, max_step_seconds).select(
+        *ROUTE_KEY, F.col("first.timestamp").alias("episode_start"), _episode_end(bucket_seconds), "peak_profit").withColumn("seconds", seconds)
+    watching = rules.select("rule_id", F.upper(F.regexp_replace("symbol", r"^\s+|\s+$", "")).alias("symbol"),
+                            F.col("exchange_pair").alias("watched_pair"), "min_seconds", "min_profit", "channel")
+    fires = F.coalesce(F.col("seconds") > F.col("min_seconds"), F.lit(False)) \
+        | F.coalesce(F.col("peak_profit") > F.col("min_profit"), F.lit(False))
+    return episodes.join(watching, "symbol").where((F.col("watched_pair").isNull() | (F.col("watched_pair") == F.col("exchange_pair"))) & fires) \
+        .select("rule_id", *ROUTE_KEY, "episode_start", "episode_end", "seconds", "peak_profit", "channel")
 
 
 def route_breakeven(routes: DataFrame) -> DataFrame:
@@ -369,3 +384,25 @@ SELECT symbol, exchange_pair, min("timestamp") AS episode_start,
        max(profit_value) AS peak_profit, avg(profit_value) AS avg_profit
 FROM r GROUP BY symbol, exchange_pair, run
 """
+
+ROUTE_PROFIT_ALERTS_SQL = "WITH " + _ROUTE_PROFIT_CTE + """,
+f AS (
+  SELECT *, CASE WHEN lag(profit_value) OVER route > 0
+                  AND epoch_us("timestamp") - epoch_us(lag("timestamp") OVER route) <= 180000000 THEN 0 ELSE 1 END AS starts
+  FROM route_profit WINDOW route AS (PARTITION BY symbol, exchange_pair ORDER BY "timestamp")
+),
+r AS (
+  SELECT *, sum(starts) OVER (PARTITION BY symbol, exchange_pair ORDER BY "timestamp"
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+  FROM f
+),
+e AS (
+  SELECT symbol, exchange_pair, min("timestamp") AS episode_start, max("timestamp") + INTERVAL 5 SECOND AS episode_end,
+         CAST((epoch_us(max("timestamp")) - epoch_us(min("timestamp"))) / 1000000 AS BIGINT) + 5 AS seconds,
+         max(profit_value) AS peak_profit
+  FROM r WHERE profit_value > 0 GROUP BY symbol, exchange_pair, run
+)
+SELECT a.rule_id, e.*, a.channel FROM e JOIN route_alert_rules a ON upper(trim(a.symbol)) = e.symbol
+WHERE (a.exchange_pair IS NULL OR a.exchange_pair = e.exchange_pair)
+  AND (coalesce(e.seconds > a.min_seconds, FALSE) OR coalesce(e.peak_profit > a.min_profit, FALSE))
+"""

@@ -60,6 +60,30 @@ ALERT_RULES = T.StructType([
     T.StructField("created_at", T.TimestampType()),
 ])
 
+ROUTE_ALERT_RULES = T.StructType([
+    T.StructField("rule_id", T.LongType()),
+    T.StructField("symbol", T.StringType()),
+    T.StructField("exchange_pair", T.StringType()),
+    T.StructField("min_seconds", T.LongType()),
+    T.StructField("min_profit", T.DoubleType()),
+    T.StructField("channel", T.StringType()),
+    T.StructField("created_at", T.TimestampType()),
+])
+
+WITHDRAW_FEES = T.StructType([
+    T.StructField("fee_id", T.LongType()),
+    T.StructField("exchange_name", T.StringType()),
+    T.StructField("symbol", T.StringType()),
+    T.StructField("withdraw_fee", T.DoubleType()),
+    T.StructField("effective_from", T.TimestampType()),
+])
+
+OFFICIAL_RATES = T.StructType([
+    T.StructField("rate_id", T.LongType()),
+    T.StructField("published_at", T.TimestampType()),
+    T.StructField("krw_per_usd", T.DoubleType()),
+])
+
 # The tick as serialised on the exchange topics, in wire order.
 TICK_NUMERIC_FIELDS = [
     "opening_price", "high_price", "low_price", "last_price", "volume",
@@ -73,4 +97,7 @@ TABLES = {
     "prices": PRICES,
     "markets": MARKETS,
     "alert_rules": ALERT_RULES,
+    "route_alert_rules": ROUTE_ALERT_RULES,
+    "withdraw_fees": WITHDRAW_FEES,
+    "official_rates": OFFICIAL_RATES,
 }

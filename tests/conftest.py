@@ -4,7 +4,7 @@ import pytest
 
 from spreadlens.session import build_session
 
-TABLES = ("markets", "alert_rules", "responses", "messages", "prices")
+TABLES = ("markets", "alert_rules", "route_alert_rules", "withdraw_fees", "official_rates", "responses", "messages", "prices")
 
 
 def data_root() -> str:

@@ -3,7 +3,7 @@
 import pytest
 
 from spreadlens import jobs
-from spreadlens.operators import dimensions, monitor, premium, routes, ticks
+from spreadlens.operators import dimensions, monitor, premium, routes, ticks, transfers
 from tests.conftest import TABLES
 from tests.frames import assert_same_rows, duck_connection
 
@@ -37,6 +37,10 @@ CASES = {
     "route_profit": (jobs.route_profit, routes.ROUTE_PROFIT_SQL),
     "best_route": (jobs.best_route, routes.BEST_ROUTE_SQL),
     "route_profit_daily": (jobs.route_profit_daily, routes.ROUTE_PROFIT_DAILY_SQL),
+    "premium_in_krw": (jobs.premium_in_krw, premium.PREMIUM_IN_KRW_SQL),
+    "premium_persistence": (jobs.premium_persistence, premium.PREMIUM_PERSISTENCE_SQL),
+    "route_profit_alerts": (jobs.route_profit_alerts, routes.ROUTE_PROFIT_ALERTS_SQL),
+    "transfer_backtest": (jobs.transfer_backtest, transfers.TRANSFER_BACKTEST_SQL),
     "route_profit_episodes": (jobs.route_profit_episodes, routes.PROFIT_EPISODES_SQL),
 }
 

@@ -11,14 +11,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spreadlens.operators import feeds, monitor, premium as prem, routes as rt, ticks as tk, transfers
+from spreadlens.operators import feeds, history, monitor, premium as prem, routes as rt, ticks as tk, transfers
 from spreadlens.operators.dimensions import route_fee_table as _route_fee_table
 from spreadlens.plans import batch
-from spreadlens.schemas import PRICE_COLUMNS
+from spreadlens.schemas import PRICES
 from spreadlens.session import scratch_path
 from spreadlens.sources import sinks, wire
 from spreadlens.sources.tables import read_table, stream_path, stream_table
-from spreadlens.streaming import consumer as streams_consumer, streams
+from spreadlens.streaming import consumer as streams_consumer, ingest, publish, streams
 
 
 def _prices(spark: SparkSession, root: str) -> DataFrame:
@@ -90,7 +90,11 @@ def premium_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def premium_in_krw(spark: SparkSession, root: str) -> DataFrame:
-    return prem.premium_in_krw(_usable(spark, root), feeds.krw_quotes(_responses(spark, root)), read_table(spark, root, "official_rates"))
+    """The quotes are staged first, so that no response is parsed twice."""
+    parsed, path = feeds.krw_quotes(_responses(spark, root)), scratch_path(spark, "krw-quotes")
+    parsed.write.parquet(path)
+    quotes = spark.read.schema(parsed.schema).parquet(path)
+    return prem.premium_in_krw(_usable(spark, root), quotes, read_table(spark, root, "official_rates"))
 
 
 def premium_persistence(spark: SparkSession, root: str) -> DataFrame:
@@ -287,7 +291,7 @@ def responses_to_prices(spark: SparkSession, root: str) -> DataFrame:
     """Write the tick table and its quarantine from landed responses, then read it back."""
     out = scratch_path(spark, "responses-to-prices")
     table = batch.write_prices_job(spark, _responses(spark, root), _markets(spark, root), out)
-    return spark.read.parquet(table).select(*PRICE_COLUMNS)
+    return sinks.read_written(spark, table, PRICES)
 
 
 def premium_from_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -295,10 +299,11 @@ def premium_from_responses(spark: SparkSession, root: str) -> DataFrame:
 
 
 def responses_to_topics(spark: SparkSession, root: str) -> DataFrame:
-    """Publish tick records to the file-backed topic store and read them back."""
+    """Publish tick records of all landed responses to the file-backed topic store and read them back."""
     out = scratch_path(spark, "responses-to-topics")
-    topics = batch.write_topics_job(spark, _responses(spark, root), _markets(spark, root), out)
-    return spark.read.parquet(topics).select("poll_id", "topic", "key", "value")
+    landed = streams.read_responses(spark, stream_path(root, "responses"))
+    publish.start_publishing(landed, _markets(spark, root), f"{out}/topics", f"{out}/response_rejects", f"{out}/checkpoint").awaitTermination()
+    return sinks.read_written(spark, f"{out}/topics", wire.PUBLISHED).select("poll_id", "topic", "key", "value")
 
 
 def _arrival_batches(prices: DataFrame, count: int) -> list[DataFrame]:
@@ -317,7 +322,7 @@ def crypto_prices_merge(spark: SparkSession, root: str) -> DataFrame:
     target = scratch_path(spark, "crypto-prices") + "/crypto_prices"
     for part in reversed(_arrival_batches(_prices(spark, root), 4)):
         batch.merge_prices(spark, part, target)
-    return spark.read.parquet(target).select(*PRICE_COLUMNS)
+    return sinks.read_written(spark, target, PRICES)
 
 
 def arbitrage_average_upsert(spark: SparkSession, root: str) -> DataFrame:
@@ -325,8 +330,22 @@ def arbitrage_average_upsert(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "arbitrage-average")
     for part in _arrival_batches(_prices(spark, root), 4):
         batch.upsert_premium_windows(spark, part, f"{base}/crypto_prices", f"{base}/arbitrage_average")
-    return spark.read.parquet(f"{base}/arbitrage_average").select(
-        "timestamp", "foreign_avg", "korean_avg", "profit_percent", "symbol")
+    return sinks.read_written(spark, f"{base}/arbitrage_average", prem.PREMIUM_ROWS)
+
+
+def premium_history(spark: SparkSession, root: str) -> DataFrame:
+    """Build the daily premium states batch by batch as ticks arrive, then answer all spans from them."""
+    base = scratch_path(spark, "premium-history")
+    for part in _arrival_batches(_prices(spark, root), 4):
+        batch.renew_premium_states(spark, part, f"{base}/crypto_prices", f"{base}/premium_states")
+    return history.premium_history(sinks.read_written(spark, f"{base}/premium_states", history.DAILY_STATES))
+
+
+def backfill_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Fill the holes of a stored tick table from the records that the topics still hold; returns what was added."""
+    base = scratch_path(spark, "backfill")
+    sinks.write_by_date(_prices(spark, root), f"{base}/crypto_prices")
+    return batch.backfill_prices(spark, _messages(spark, root), f"{base}/crypto_prices", f"{base}/added")
 
 
 TICK_TABLE_COLUMNS = [
@@ -341,9 +360,7 @@ def jdbc_append_prices(spark: SparkSession, root: str, url: str | None = None) -
 
     Without ``url`` an embedded in-memory database private to this process is used.
     """
-    if url is None:
-        url = f"jdbc:derby:memory:spreadlens_{uuid.uuid4().hex[:12]};create=true"
-    sink = sinks.JdbcBatchSink(spark, url, "crypto_prices", TICK_TABLE_COLUMNS)
+    sink = sinks.JdbcBatchSink(spark, url or _private_database(), "crypto_prices", TICK_TABLE_COLUMNS)
     sink.create()
     ticks = tk.usable_ticks(_prices(spark, root)).select(*[name for name, _ in TICK_TABLE_COLUMNS], "seq")
     for batch_id, part in enumerate(_arrival_batches(ticks, 4)):
@@ -388,13 +405,29 @@ def crypto_prices_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Ingest the topics into crypto_prices, with the quarantine written alongside."""
     base = scratch_path(spark, "crypto-prices-ingest")
     messages = streams.read_messages(spark, path=stream_path(root, "messages"))
-    quarantine = streams.start_to_parquet(
-        streams.quarantine_stream(messages), f"{base}/message_quarantine", f"{base}/checkpoints/quarantine")
-    ingest = streams.start_to_parquet(
-        streams.crypto_prices_ingest(messages), f"{base}/crypto_prices", f"{base}/checkpoints/crypto_prices")
-    quarantine.awaitTermination()
-    ingest.awaitTermination()
-    return spark.read.schema(streams.crypto_prices_ingest(messages).schema).parquet(f"{base}/crypto_prices")
+    ingest.start_ingest(messages, f"{base}/crypto_prices", f"{base}/message_quarantine", f"{base}/checkpoint").awaitTermination()
+    return ingest.ingested(spark, f"{base}/crypto_prices")
+
+
+def _private_database() -> str:
+    """An embedded in-memory database that only this process can reach."""
+    return f"jdbc:derby:memory:spreadlens_{uuid.uuid4().hex[:12]};create=true"
+
+
+def stream_to_database(spark: SparkSession, root: str, url: str | None = None, text: str = "CLOB") -> DataFrame:
+    """Run the consumer over all landed records into three database tables, and read them back as one.
+
+    Without ``url`` an embedded database private to this process is used.
+    """
+    tables = streams_consumer.run_to_database(
+        spark, streams.read_messages(spark, path=stream_path(root, "messages")), _routes(spark, root),
+        scratch_path(spark, "stream-to-database"), url or _private_database(), text)
+    labels = {"crypto_prices": ("exchange_name", "price"), "arbitrage_average": (None, "profit_percent"),
+              "arbitrage_values": ("exchange_pair", "profit_value")}
+    rows = [tables[name].read().select(
+        F.lit(name).alias("table_name"), "symbol", (F.col(label) if label else F.lit("")).alias("label"), "timestamp",
+        F.col(value).alias("value")) for name, (label, value) in labels.items()]
+    return rows[0].unionByName(rows[1]).unionByName(rows[2])
 
 
 def arbitrage_average_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -413,7 +446,7 @@ def latest_prices_stream(spark: SparkSession, root: str) -> DataFrame:
     query = streams.maintain_latest_prices(stream_table(spark, root, "prices"), f"{base}/latest_prices",
                                            f"{base}/checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{base}/latest_prices").select(*streams.LATEST_COLUMNS)
+    return streams.current_prices(spark, f"{base}/latest_prices")
 
 
 def consumer_fanout(spark: SparkSession, root: str) -> DataFrame:
@@ -424,7 +457,7 @@ def consumer_fanout(spark: SparkSession, root: str) -> DataFrame:
     base = scratch_path(spark, "consumer")
     tables = streams_consumer.run_consumer(
         spark, streams.read_messages(spark, path=stream_path(root, "messages")), _routes(spark, root), base)
-    counts = [spark.read.parquet(path).agg(F.count("*").alias("rows")).select(F.lit(name).alias("table"), "rows")
+    counts = [sinks.read_written(spark, path, "timestamp timestamp").agg(F.count("*").alias("rows")).select(F.lit(name).alias("table"), "rows")
               for name, path in tables.items()]
     result = counts[0]
     for extra in counts[1:]:

@@ -174,13 +174,9 @@ def with_symbols(ticks: DataFrame, markets: DataFrame) -> DataFrame:
         "market_key", "canonical_symbol")
 
 
-def judged_responses(responses: DataFrame, markets: DataFrame) -> DataFrame:
-    """Every quote response (rate rows excluded), copies once, with its tick and verdict.
-
-    ``reason`` is null for a usable tick and otherwise the first reject reason among
-    unknown_exchange, fetch_failed, not_json, bad_shape, no_rate and no_price.
-    """
-    ticks = _ticks_from_raw(pair_rates(parse_responses(responses)))
+def judge(quotes: DataFrame, markets: DataFrame) -> DataFrame:
+    """Parsed quotes, each once and with the ``fx`` rate of its poll, to ticks with a verdict."""
+    ticks = _ticks_from_raw(quotes)
     reason = F.coalesce(
         F.col("early_reason"),
         F.when((F.col("exchange_name") == "Bithumb") & F.col("fx").isNull(), F.lit("no_rate")),
@@ -189,6 +185,15 @@ def judged_responses(responses: DataFrame, markets: DataFrame) -> DataFrame:
     return with_symbols(ticks.withColumn("reason", reason), markets)
 
 
+def judged_responses(responses: DataFrame, markets: DataFrame) -> DataFrame:
+    """Every quote response (rate rows excluded), copies once, with its tick and verdict.
+
+    ``reason`` is null for a usable tick and otherwise the first reject reason among
+    unknown_exchange, fetch_failed, not_json, bad_shape, no_rate and no_price.
+    """
+    return judge(pair_rates(parse_responses(responses)), markets)
+
+
 def normalize_feeds(responses: DataFrame, markets: DataFrame) -> DataFrame:
     """Union of the four exchange normalisers, leaving out rejected responses."""
     return judged_responses(responses, markets).filter(F.col("reason").isNull()).select(*NORMALIZED_COLUMNS)

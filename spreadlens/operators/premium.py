@@ -16,6 +16,8 @@ from spreadlens.operators.dimensions import EXCHANGES, FOREIGN_EXCHANGES, KOREAN
 from spreadlens.operators.ticks import USABLE_TICKS_CTE
 
 WINDOW = "3 minutes"
+#: The columns of a stored premium table.
+PREMIUM_ROWS = "timestamp timestamp, foreign_avg double, korean_avg double, profit_percent double, symbol string"
 
 
 def _price_where(exchanges) -> Column:

@@ -4,36 +4,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from spreadlens.functions import floor_time, is_usable_price
-from spreadlens.operators import feeds, premium as prem
+from spreadlens.operators import feeds, history, premium as prem
 from spreadlens.operators.dimensions import RATE_MARKET
-from spreadlens.operators.ticks import TICK_KEY, keep_first, usable_ticks
-from spreadlens.schemas import PRICE_COLUMNS
+from spreadlens.operators.ticks import TICK_KEY, keep_first, usable_prices, usable_ticks
+from spreadlens.schemas import PRICE_COLUMNS, PRICES
 from spreadlens.sources import sinks, wire
+from spreadlens.streaming.streams import CRYPTO_PRICES_INGEST_SQL
 
+#: The tick table as it is stored, partitioned by date.
+STORED_PRICES = StructType([*PRICES.fields, StructField(sinks.DATE_COLUMN, DateType())])
 
-def tracked_judgements(responses: DataFrame, markets: DataFrame, judged: DataFrame | None = None) -> DataFrame:
-    """Judged quote responses of markets in the universe (exchange exact, market any case).
 
-    ``judged`` may pass responses already judged (for instance a staged table), so the
-    bodies are not parsed again.
-    """
+def tracked_judgements(judged: DataFrame, markets: DataFrame) -> DataFrame:
+    """Judged quote responses of markets in the universe (exchange exact, market any case)."""
     keys = feeds.market_keys(markets).filter(F.col("market_key") != RATE_MARKET)
-    if judged is None:
-        judged = feeds.judged_responses(responses, markets)
     return judged.join(
         keys, (judged["exchange_name"] == keys["exchange_name"]) & (F.upper(judged["market"]) == keys["market_key"]),
         "left_semi")
 
 
-def responses_to_prices(responses: DataFrame, markets: DataFrame, bucket_seconds: int = 5,
-                        judged: DataFrame | None = None) -> DataFrame:
+def judged_to_prices(judged: DataFrame, markets: DataFrame, bucket_seconds: int = 5) -> DataFrame:
     """Usable ticks of tracked markets, stamped to the poll grid and deduplicated.
 
     ``seq`` is the poll id, so the first fetched tick of a bucket wins.
     """
-    ticks = tracked_judgements(responses, markets, judged).filter(
+    ticks = tracked_judgements(judged, markets).filter(
         F.col("reason").isNull() & is_usable_price(F.col("last_price")))
     stamped = ticks.select(
         F.col("poll_id").alias("seq"), "symbol", "exchange_name", "opening_price", "high_price", "low_price",
@@ -50,12 +48,12 @@ def response_rejects(responses: DataFrame, markets: DataFrame) -> DataFrame:
 
 def premium_from_responses(responses: DataFrame, markets: DataFrame) -> DataFrame:
     """The 3-minute Korean premium straight from landed responses."""
-    return prem.premium(responses_to_prices(responses, markets))
+    return prem.premium(judged_to_prices(feeds.judged_responses(responses, markets), markets))
 
 
-def responses_to_topics(responses: DataFrame, markets: DataFrame, judged: DataFrame | None = None) -> DataFrame:
-    """Tick records, one per usable response of a tracked market: (poll_id, topic, key, value)."""
-    ticks = tracked_judgements(responses, markets, judged).filter(F.col("reason").isNull())
+def responses_to_topics(judged: DataFrame, markets: DataFrame) -> DataFrame:
+    """Tick records, one per usable judged response of a tracked market: (poll_id, topic, key, value)."""
+    ticks = tracked_judgements(judged, markets).filter(F.col("reason").isNull())
     # Judged quotes are one row per (poll_id, market), and a poll fetches one quote.
     records = wire.encode_messages(ticks.select(
         F.col("poll_id").alias("seq"), "symbol", "exchange_name", "opening_price", "high_price", "low_price",
@@ -70,8 +68,9 @@ def stage_judgements(spark: SparkSession, responses: DataFrame, markets: DataFra
     from it never parse a body again, and a lost executor never forces a re-parse.
     """
     staged = f"{out}/judged_responses"
-    feeds.judged_responses(responses, markets).write.mode("overwrite").parquet(staged)
-    return spark.read.parquet(staged)
+    judged = feeds.judged_responses(responses, markets)
+    judged.write.mode("overwrite").parquet(staged)
+    return spark.read.schema(judged.schema).parquet(staged)
 
 
 def _write_rejects(judged: DataFrame, out: str) -> None:
@@ -82,27 +81,11 @@ def _write_rejects(judged: DataFrame, out: str) -> None:
 def write_prices_job(spark: SparkSession, responses: DataFrame, markets: DataFrame, out: str) -> str:
     """Write the tick table (partitioned by date) and its quarantine table under ``out``."""
     judged = stage_judgements(spark, responses, markets, out)
-    sinks.write_by_date(responses_to_prices(responses, markets, judged=judged), f"{out}/crypto_prices")
+    sinks.write_by_date(judged_to_prices(judged, markets), f"{out}/crypto_prices")
     _write_rejects(judged, out)
     return f"{out}/crypto_prices"
 
 
-def write_topics_job(spark: SparkSession, responses: DataFrame, markets: DataFrame, out: str) -> str:
-    """Publish tick records to the file-backed topic store and write the quarantine under ``out``."""
-    judged = stage_judgements(spark, responses, markets, out)
-    publish_records(responses_to_topics(responses, markets, judged=judged), f"{out}/topics")
-    _write_rejects(judged, out)
-    return f"{out}/topics"
-
-
-def publish_records(records: DataFrame, path: str) -> None:
-    """Write topic records to a file-backed topic store, one folder per topic.
-
-    A broker sink takes the same (topic, key, value) columns with ``format("kafka")``.
-    """
-    records.write.mode("overwrite").partitionBy("topic").parquet(path)
-
-
 def merge_prices(spark: SparkSession, batch: DataFrame, target: str) -> None:
     """Upsert a batch of stored ticks into a crypto_prices table by tick key.
 
@@ -121,5 +104,50 @@ def upsert_premium_windows(spark: SparkSession, batch: DataFrame, ticks_table: s
     """
     merge_prices(spark, batch, ticks_table)
     days = sinks.with_date(batch.filter(is_usable_price(F.col("price")))).select("date").distinct()
-    ticks = spark.read.parquet(ticks_table).join(F.broadcast(days), "date", "left_semi").select(*PRICE_COLUMNS)
+    ticks = sinks.read_written(spark, ticks_table, STORED_PRICES).join(F.broadcast(days), "date", "left_semi").select(*PRICE_COLUMNS)
     sinks.replace_dates(spark, prem.premium(usable_ticks(ticks)), premium_table)
+
+
+def renew_premium_states(spark: SparkSession, batch: DataFrame, ticks_table: str, states_table: str) -> None:
+    """Merge a batch of ticks, then renew the stored premium states of the days that it touches.
+
+    Late ticks count like others: their day's states are built anew from that day's ticks alone.
+    """
+    merge_prices(spark, batch, ticks_table)
+    days = sinks.with_date(batch.filter(is_usable_price(F.col("price")))).select("date").distinct()
+    ticks = sinks.read_written(spark, ticks_table, STORED_PRICES).join(F.broadcast(days), "date", "left_semi").select(*PRICE_COLUMNS)
+    states = history.daily_states(prem.premium(usable_prices(ticks)))
+    sinks.write_partitions(states, states_table, "date")
+
+
+def missing_ticks(messages: DataFrame, stored: DataFrame) -> DataFrame:
+    """Ticks of topic records for which ``stored``, partitioned by ``date``, has no usable price.
+
+    Only the dates that the records touch are read. Stored ticks without a usable price count as holes.
+    """
+    ticks = sinks.with_date(wire.first_records(wire.judged_ticks(messages)))
+    touched = F.broadcast(ticks.select(sinks.DATE_COLUMN).distinct())
+    known = stored.where(is_usable_price(F.col("price"))).join(touched, sinks.DATE_COLUMN, "left_semi").select(*TICK_KEY)
+    return ticks.join(known, list(TICK_KEY), "left_anti")
+
+
+def backfill_prices(spark: SparkSession, messages: DataFrame, table: str, out: str) -> DataFrame:
+    """Add to the tick table what it lacks of the topics' records; returns the ticks added.
+
+    Stored rows stay as they are, and a second run adds nothing. Added ticks are numbered as the
+    latest to arrive. They are staged under ``out``, so what is added is also what is returned.
+    """
+    stored = sinks.read_written(spark, table, STORED_PRICES)
+    missing_ticks(messages, stored).write.parquet(out)
+    added = sinks.read_written(spark, out, STORED_PRICES).drop("seq")
+    latest = stored.agg(F.max("seq")).first()[0] or 0
+    numbered = added.withColumn("seq", F.monotonically_increasing_id() + latest + 1)
+    sinks.write_partitions(numbered.select(*STORED_PRICES.fieldNames()), table, sinks.DATE_COLUMN, mode="append")
+    return added.drop(sinks.DATE_COLUMN)
+
+
+BACKFILL_PRICES_SQL = f"""
+SELECT i.* FROM ({CRYPTO_PRICES_INGEST_SQL}) i
+WHERE NOT EXISTS (SELECT 1 FROM prices p WHERE p.symbol = i.symbol AND p.exchange_name = i.exchange_name
+                  AND p."timestamp" = i."timestamp" AND p.price > 0 AND isfinite(p.price))
+"""

@@ -1,13 +1,18 @@
 """End-to-end batch jobs: responses to ticks, merges, upserts and the JDBC sink."""
 
+import json
+import math
+
 import duckdb
 import pandas as pd
 import pytest
 
 from spreadlens import jobs
-from spreadlens.operators import premium, ticks
+from spreadlens.operators import history, premium, ticks
 from spreadlens.plans import batch
+from spreadlens.schemas import TICK_FIELDS
 from spreadlens.session import scratch_path
+from spreadlens.sources import sinks
 from spreadlens.sources.tables import read_table
 from tests import feed_model
 from tests.conftest import TABLES
@@ -18,13 +23,18 @@ PRICE_COLUMNS = ["seq", "symbol", "exchange_name", "opening_price", "high_price"
 
 
 @pytest.fixture(scope="module")
-def model_ticks(mid_root):
+def model_judged(mid_root):
     responses = pd.read_parquet(f"{mid_root}/responses.parquet")
     markets = pd.read_parquet(f"{mid_root}/markets.parquet")
     judged = feed_model.judge(responses, markets)
     keys = {(e, m.upper()) for e, m in zip(markets["exchange_name"], markets["market"]) if m.upper() != "KRW-USDT"}
     tracked = judged[[(e, m.upper()) in keys for e, m in zip(judged["exchange_name"], judged["market"])]]
-    good = tracked[tracked["reason"].isna()].copy()
+    return tracked[tracked["reason"].isna()].copy()
+
+
+@pytest.fixture(scope="module")
+def model_ticks(model_judged):
+    good = model_judged.copy()
     good["seq"] = good["poll_id"]
     good["price"] = good["last_price"]
     good["timestamp"] = good["fetched_at"].dt.floor("5s")
@@ -44,10 +54,40 @@ def test_premium_from_responses(spark, mid_root, model_ticks):
     assert_same_rows(jobs.premium_from_responses(spark, mid_root).toPandas(), expected)
 
 
-def test_responses_to_topics(spark, mid_root, model_ticks):
+def test_responses_to_topics(spark, mid_root, model_judged):
+    """Every record's value, decoded again, equals the model's tick of its response."""
     out = jobs.responses_to_topics(spark, mid_root).toPandas()
-    assert out["poll_id"].is_unique
     assert set(out["topic"]) <= {"binance-topic", "kucoin-topic", "upbit-topic", "bithumb-topic"}
+    decoded = pd.DataFrame(out["value"].map(json.loads).tolist(), columns=TICK_FIELDS)
+    assert (decoded["symbol"] == out["key"]).all()
+    assert (decoded["exchange_name"].str.lower() + "-topic" == out["topic"]).all()
+    decoded.insert(0, "poll_id", out["poll_id"])
+    assert_same_rows(decoded, model_judged[["poll_id", *TICK_FIELDS]])
+
+
+def test_backfill_fills_holes_once_and_leaves_stored_ticks(spark, small_root):
+    base = scratch_path(spark, "backfill-test")
+    prices, messages = read_table(spark, small_root, "prices"), read_table(spark, small_root, "messages")
+    sinks.write_by_date(prices, f"{base}/ticks")
+    first = batch.backfill_prices(spark, messages, f"{base}/ticks", f"{base}/first").count()
+    assert first > 0 and batch.backfill_prices(spark, messages, f"{base}/ticks", f"{base}/second").count() == 0
+    stored = spark.read.parquet(f"{base}/ticks").select(*PRICE_COLUMNS)
+    assert stored.count() == prices.count() + first
+    assert prices.select(*PRICE_COLUMNS).exceptAll(stored).count() == 0
+    assert stored.select("seq").distinct().count() == prices.select("seq").distinct().count() + first
+
+
+def test_premium_history_from_states(spark, mid_root):
+    """Exact where the day's sketches merge exactly, and every quantile within a hundredth of its rank."""
+    actual = jobs.premium_history(spark, mid_root).toPandas()
+    expected = duck_connection(mid_root, TABLES).execute(history.PREMIUM_HISTORY_SQL).fetchdf()
+    percents = {(r.symbol, str(r.day)[:10], r.span_days): sorted(r.percents) for r in expected.itertuples()}
+    assert_same_rows(actual[list(actual.columns[:7])], expected[list(actual.columns[:7])])
+    for row in actual.itertuples():
+        own = percents[row.symbol, str(row.day)[:10], row.span_days]
+        for share, value in ((0.05, row.p05), (0.5, row.p50), (0.95, row.p95)):
+            rank = math.ceil(share * len(own))
+            assert min(abs(i - rank) for i, v in enumerate(own, 1) if abs(v - value) < 1e-9) <= max(1, 0.01 * len(own))
 
 
 def _usable_sql(mid_root):

@@ -4,6 +4,7 @@ import pytest
 
 from spreadlens import jobs
 from spreadlens.operators import dimensions, monitor, premium, routes, ticks, transfers
+from spreadlens.plans import batch
 from tests.conftest import TABLES
 from tests.frames import assert_same_rows, duck_connection
 
@@ -41,6 +42,7 @@ CASES = {
     "premium_persistence": (jobs.premium_persistence, premium.PREMIUM_PERSISTENCE_SQL),
     "route_profit_alerts": (jobs.route_profit_alerts, routes.ROUTE_PROFIT_ALERTS_SQL),
     "transfer_backtest": (jobs.transfer_backtest, transfers.TRANSFER_BACKTEST_SQL),
+    "backfill_prices": (jobs.backfill_prices, batch.BACKFILL_PRICES_SQL),
     "route_profit_episodes": (jobs.route_profit_episodes, routes.PROFIT_EPISODES_SQL),
 }
 

@@ -2,14 +2,18 @@
 restart and exactly-once behaviour on hand-made micro-batches."""
 
 import datetime as dt
+import json
+import uuid
 
 import pytest
 
 from spreadlens import jobs
 from spreadlens.operators import monitor, routes
-from spreadlens.schemas import PRICES
+from spreadlens.operators.dimensions import route_fee_table
+from spreadlens.schemas import MARKETS, MESSAGES, PRICES, RESPONSES
 from spreadlens.session import scratch_path
-from spreadlens.streaming import streams
+from spreadlens.sources import sinks, wire
+from spreadlens.streaming import consumer, ingest, publish, streams
 from tests.conftest import TABLES
 from tests.frames import assert_same_rows, duck_connection
 
@@ -20,6 +24,7 @@ CASES = {
     "route_profit_stream": (jobs.route_profit_stream, routes.ROUTE_PROFIT_STREAM_SQL),
     "premium_alerts_stream": (jobs.premium_alerts_stream, monitor.PREMIUM_ALERTS_STREAM_SQL),
     "crypto_prices_ingest": (jobs.crypto_prices_ingest, streams.CRYPTO_PRICES_INGEST_SQL),
+    "stream_to_database": (jobs.stream_to_database, consumer.STREAM_TO_DATABASE_SQL),
     "arbitrage_average_stream": (jobs.arbitrage_average_stream, streams.ARBITRAGE_AVERAGE_STREAM_SQL),
     "arbitrage_values_stream": (jobs.arbitrage_values_stream, streams.ARBITRAGE_VALUES_STREAM_SQL),
     "latest_prices_stream": (jobs.latest_prices_stream, streams.LATEST_PRICES_SQL),
@@ -88,7 +93,6 @@ def test_route_profit_stream_bucket_split_across_batches(spark, mid_root):
     batches = [[_tick(1, "Binance", 10, 60000.0)], [_tick(2, "Upbit", 10, 61000.0)], [_tick(3, "Binance", 100, 1.0)]]
     _land(spark, landing, batches)
     markets = spark.read.parquet(f"{mid_root}/markets.parquet")
-    from spreadlens.operators.dimensions import route_fee_table
     stream = streams.route_profit_stream(_source(spark, landing), route_fee_table(markets))
     out = f"{base}/out"
     streams.start_to_parquet(stream, out, f"{base}/ckpt").awaitTermination()
@@ -96,32 +100,111 @@ def test_route_profit_stream_bucket_split_across_batches(spark, mid_root):
     assert [(r["exchange_pair"], round(r["profit_value"], 4)) for r in rows] == [("Binance-Upbit", 896.3366)]
 
 
-def test_ingest_emits_first_record_once(spark):
+def _record(offset, second, price, exchange="Binance", **fields):
+    """A made-up topic record; the offset also tells records of one tick apart."""
+    value = json.dumps({"symbol": "BTC", "exchange_name": exchange, "last_price": price} | fields).encode()
+    return (b"BTC", value, f"{exchange.lower()}-topic", 0, offset, T0 + dt.timedelta(seconds=second), 0)
+
+
+def _land_records(spark, landing, batches, start=0):
+    for i, rows in enumerate(batches, start):
+        spark.createDataFrame(rows, MESSAGES).coalesce(1).write.parquet(f"{landing}/batch={i:03d}")
+
+
+def _records(spark, landing):
+    return streams.read_messages(spark, path=f"{landing}/*", max_files_per_trigger=1)
+
+
+# The first tick is sent three times over two batches. After a batch an hour later, two ticks come
+# 5 and 20 minutes late for their time, one of them twice, and across midnight.
+RECORDS = [
+    [_record(10, 1, 1.5), _record(11, 1, 1.6), _record(12, 7, None)],
+    [_record(13, 3, 1.7), _record(14, 3600, 2.0)],
+    [_record(15, 3300, 3.0), _record(16, 2400, 4.0), _record(17, -5, 5.0)],
+    [_record(18, 2402, 4.5), _record(19, 7200, 6.0)],
+]
+STORED_ONCE = [1.5, 2.0, 3.0, 4.0, 5.0, 6.0]
+
+
+def test_ingest_stores_each_tick_once_however_late(spark):
+    """Over a restart in the middle; the first record of a tick wins and unusable ones are kept aside."""
     base = scratch_path(spark, "ingest-test")
-    landing = f"{base}/landing"
-    value = '{"symbol":"BTC","exchange_name":"Binance","last_price":%s}'
-    ts = dt.datetime(2024, 1, 1, 0, 0, 1, tzinfo=dt.timezone.utc)
-    batches = [
-        [(b"BTC", (value % "1.5").encode(), "binance-topic", 0, 10, ts, 0),
-         (b"BTC", (value % "1.6").encode(), "binance-topic", 0, 11, ts, 0)],
-        [(b"BTC", (value % "1.7").encode(), "binance-topic", 0, 12, ts + dt.timedelta(seconds=2), 0)],
-    ]
-    from spreadlens.schemas import MESSAGES
+    for part, start in ((RECORDS[:2], 0), (RECORDS[2:], 2)):
+        _land_records(spark, f"{base}/landing", part, start)
+        ingest.start_ingest(_records(spark, f"{base}/landing"), f"{base}/ticks", f"{base}/aside", f"{base}/checkpoint").awaitTermination()
+    assert sorted(r.price for r in ingest.ingested(spark, f"{base}/ticks").collect()) == STORED_ONCE
+    assert [(r.offset, r.reason) for r in spark.read.parquet(f"{base}/aside").collect()] == [(12, "no_price")]
+
+
+def test_a_retried_batch_replaces_what_its_first_try_has_written(spark):
+    base = scratch_path(spark, "retry-test")
+    batches = [spark.createDataFrame(rows, MESSAGES) for rows in RECORDS]
+    for number in (0, 1, 1, 2, 3, 3):
+        new = ingest.store_batch(batches[number], number, f"{base}/ticks", f"{base}/aside")
+        assert new.count() == [1, 1, 3, 1][number]
+    assert sorted(r.price for r in ingest.ingested(spark, f"{base}/ticks").collect()) == STORED_ONCE
+    assert spark.read.parquet(f"{base}/aside").count() == 1
+
+
+def test_database_tables_after_a_restart_and_a_retried_batch(spark, mid_root):
+    """Each of the three tables holds every row once, and text longer than any VARCHAR as it was sent."""
+    base, url = scratch_path(spark, "database-test"), f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    routes = route_fee_table(spark.read.parquet(f"{mid_root}/markets.parquet"))
+    long = " Ünïcode " * 5000
+    batches = [[_record(1, 0, 100.0), _record(1, 0, 110.0, "Upbit"), _record(2, 5, 1.0, symbol=long)], [_record(3, 400, 100.0)], [_record(4, 900, 100.0)]]
+    for part, start in ((batches[:2], 0), (batches[2:], 2)):
+        _land_records(spark, f"{base}/landing", part, start)
+        tables = consumer.run_to_database(spark, _records(spark, f"{base}/landing"), routes, f"{base}/run", url, "CLOB")
+    assert not tables["crypto_prices"].append(ingest.ingested(spark, f"{base}/run/crypto_prices"), 0)
+    prices = tables["crypto_prices"].read().collect()
+    assert sorted(r.price for r in prices) == [1.0, 100.0, 100.0, 100.0, 110.0] and long in {r.symbol for r in prices}
+    assert [round(r.profit_percent, 9) for r in tables["arbitrage_average"].read().collect()] == [10.0]
+    values = [(r.exchange_pair, r.timestamp) for r in tables["arbitrage_values"].read().collect()]
+    assert len(values) == len(set(values)) == 8
+
+
+def _response(poll, exchange, market, minute, body):
+    return (poll, exchange, market, T0 + dt.timedelta(minutes=minute), body)
+
+
+def test_publishing_waits_for_rates_and_survives_a_restart(spark):
+    """Made-up responses: a quote and its rate land in different runs, copies land later, and one rate never comes."""
+    quote, rate = '[{"trade_price": 2000}]', '[{"trade_price": "1000"}]'
+    batches = [[_response(1, "Bithumb", "KRW-BTC", 0, quote), _response(2, "Upbit", "USDT-BTC", 0, quote), _response(4, "Bithumb", "KRW-BTC", 1, quote)],
+               [_response(1, "Bithumb", "KRW-USDT", 0, rate), _response(2, "Upbit", "USDT-BTC", 0, quote)],
+               [_response(3, "Upbit", "USDT-BTC", 60, "<html>")], [_response(5, "Upbit", "USDT-BTC", 61, quote)]]
+    markets = spark.createDataFrame([(i, e, "", m, "BTC", "", 0.0, 0.0, "", T0) for i, (e, m) in enumerate(
+        [("Bithumb", "KRW-BTC"), ("Upbit", "USDT-BTC"), ("Bithumb", "KRW-USDT")])], MARKETS)
+    base = scratch_path(spark, "publish-test")
     for i, rows in enumerate(batches):
-        spark.createDataFrame(rows, MESSAGES).coalesce(1).write.parquet(f"{landing}/batch={i}")
-    stream = streams.read_messages(spark, path=f"{landing}/*", max_files_per_trigger=1)
-    out = f"{base}/out"
-    streams.start_to_parquet(streams.crypto_prices_ingest(stream), out, f"{base}/ckpt").awaitTermination()
-    rows = spark.read.parquet(out).collect()
-    assert [r["price"] for r in rows] == [1.5]
+        spark.createDataFrame(rows, RESPONSES).coalesce(1).write.parquet(f"{base}/landing/batch={i}")
+        if i % 2 == 0:
+            continue
+        landed = streams.read_responses(spark, f"{base}/landing/*", max_files_per_trigger=1)
+        publish.start_publishing(landed, markets, f"{base}/topics", f"{base}/rejects", f"{base}/checkpoint").awaitTermination()
+    sent = spark.read.parquet(f"{base}/topics").collect()
+    assert sorted((r.poll_id, r.topic, r.key, json.loads(r.value)["last_price"]) for r in sent) == [
+        (1, "bithumb-topic", "BTC", 2.0), (2, "upbit-topic", "BTC", 2000.0), (5, "upbit-topic", "BTC", 2000.0)]
+    assert sorted((r.poll_id, r.reason) for r in spark.read.parquet(f"{base}/rejects").collect()) == [(3, "not_json"), (4, "no_rate")]
+
+
+def test_current_prices_skip_a_snapshot_that_was_never_finished(spark):
+    base = scratch_path(spark, "snapshot-test")
+    assert streams.current_prices(spark, f"{base}/now").count() == 0
+    _land(spark, f"{base}/landing", [[_tick(i, "Binance", i, float(i))] for i in range(1, 7)])
+    streams.maintain_latest_prices(_source(spark, f"{base}/landing"), f"{base}/now", f"{base}/checkpoint").awaitTermination()
+    assert len(sinks.folders(spark, f"{base}/now")) == 3
+    spark.createDataFrame([(1,)], "broken int").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false") \
+        .parquet(f"{base}/now/version=99")
+    assert [r.price for r in streams.current_prices(spark, f"{base}/now").collect()] == [6.0]
 
 
 def test_consumer_fanout(spark, mid_root):
     counts = {r["table"]: r["rows"] for r in jobs.consumer_fanout(spark, mid_root).collect()}
-    con = duck_connection(mid_root, TABLES)
-    ingest = con.execute(f"SELECT count(*) FROM ({streams.CRYPTO_PRICES_INGEST_SQL})").fetchone()[0]
-    assert counts["crypto_prices"] == ingest
-    assert counts["arbitrage_average"] > 0 and counts["arbitrage_values"] > 0 and counts["message_quarantine"] > 0
+    count = lambda sql: duck_connection(mid_root, TABLES).execute(f"SELECT count(*) FROM ({sql})").fetchone()[0]
+    assert counts["crypto_prices"] == count(streams.CRYPTO_PRICES_INGEST_SQL)
+    assert counts["message_quarantine"] == count(wire.UNDECODABLE_MESSAGES_SQL)
+    assert counts["arbitrage_average"] > 0 and counts["arbitrage_values"] > 0
 
 
 def test_waiting_minds_only_the_queries_it_was_given(spark, tmp_path):

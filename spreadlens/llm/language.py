@@ -164,8 +164,9 @@ def fit(rows: list[tuple[str, np.ndarray, np.ndarray]], dimensions: int = 16, ep
 def train(labelled: DataFrame, key: str, text: str, language: str, per_language: int = 400) -> LanguageModel:
     """Fit on at most ``per_language`` rows of each language, those with the smallest hashed keys.
 
-    Only keys are ranked. The chosen texts are turned into bags of subwords where they are, and
-    the bags come to the driver. Rows without a text or a language teach nothing.
+    Only keys are ranked at first. Where many rows share a chosen key, or have none, their texts are
+    ranked as well. The chosen texts are turned into bags of subwords where they are, and the bags
+    come to the driver. Rows without a text or a language teach nothing.
     """
     known = labelled.where(F.col(text).isNotNull() & F.col(language).isNotNull())
     order = Window.partitionBy("language").orderBy(F.xxhash64("chosen"), "chosen")
@@ -181,8 +182,10 @@ def train(labelled: DataFrame, key: str, text: str, language: str, per_language:
                                                   pa.array([s for _, s in found], pa.list_(pa.float32()))],
                                                  ["language", "buckets", "shares"])
 
+    by_text = Window.partitionBy("language").orderBy(F.xxhash64("key"), F.xxhash64("text"), "text")
     table = known.select(F.col(key).alias("key"), F.col(language).cast("string").alias("language"), F.lower(text).alias("text")) \
-        .join(F.broadcast(chosen.distinct()), F.col("key") == F.col("chosen"), "left_semi").select("language", "text") \
+        .join(F.broadcast(chosen.distinct()), F.col("key").eqNullSafe(F.col("chosen")), "left_semi") \
+        .withColumn("place", F.row_number().over(by_text)).where(F.col("place") <= per_language).select("language", "text") \
         .mapInArrow(featurise, "language string, buckets array<int>, shares array<float>").toArrow()
     buckets, shares = (table.column(name).combine_chunks() for name in ("buckets", "shares"))
     rows = [(name, b.values.to_numpy(), s.values.to_numpy())

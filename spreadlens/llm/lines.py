@@ -1,10 +1,8 @@
-"""Removing passages of lines that an earlier document already has, by aligning pairs of documents."""
+"""Removing passages of lines that an earlier document already has, by comparing pairs of documents."""
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,132 +10,44 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spreadlens.llm.common import packed, staged
+from spreadlens.llm.near_duplicates import BASE, BASE_INVERSE, mix
 
-#: Hashes of runs are polynomials in this number, modulo 2**64.
-BASE = np.uint64(0x9E3779B97F4A7C15)
-BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
+def shortest_runs(codes: np.ndarray, sizes: np.ndarray, least: int, back: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, stop and hash of the shortest run of ``least`` characters from each line on, and ``back`` from each line.
 
-def anchors(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
-    """Pairs of equal lines, each line once in either text, whose places rise in both.
-
-    The longest such chain, found as in patience sorting. Without lines that are unique in both,
-    equal lines are told apart by their count so far.
-    """
-    once_a, once_b = Counter(a), Counter(b)
-    place = {line: j for j, line in enumerate(b) if once_b[line] == 1}
-    pairs = [(i, place[line]) for i, line in enumerate(a) if once_a[line] == 1 and line in place]
-    if not pairs:
-        seen, place = Counter(), {}
-        for j, line in enumerate(b):
-            place[line, seen[line]] = j
-            seen[line] += 1
-        seen.clear()
-        for i, line in enumerate(a):
-            if (line, seen[line]) in place:
-                pairs.append((i, place[line, seen[line]]))
-            seen[line] += 1
-    ends, tops, before = [], [], [-1] * len(pairs)
-    for n, (_, j) in enumerate(pairs):
-        pile = bisect_left(ends, j)
-        before[n] = tops[pile - 1] if pile else -1
-        ends[pile:pile + 1], tops[pile:pile + 1] = [j], [n]
-    chain, n = [], tops[-1] if tops else -1
-    while n >= 0:
-        chain.append(pairs[n])
-        n = before[n]
-    return chain[::-1]
-
-
-def align(a: Sequence[int], b: Sequence[int]) -> list[tuple[int, int]]:
-    """Matched line pairs of a patience diff: anchors first, then what lies between them."""
-    found, open_parts = [], [(0, len(a), 0, len(b))]
-    while open_parts:
-        a0, a1, b0, b1 = open_parts.pop()
-        while a0 < a1 and b0 < b1 and a[a0] == b[b0]:
-            found.append((a0, b0))
-            a0, b0 = a0 + 1, b0 + 1
-        while a0 < a1 and b0 < b1 and a[a1 - 1] == b[b1 - 1]:
-            a1, b1 = a1 - 1, b1 - 1
-            found.append((a1, b1))
-        if a0 < a1 and b0 < b1 and (chain := anchors(a[a0:a1], b[b0:b1])):
-            edges = [(a0, b0), *((a0 + i, b0 + j) for i, j in chain), (a1, b1)]
-            found.extend(edges[1:-1])
-            open_parts.extend((i + (n > 0), i2, j + (n > 0), j2) for n, ((i, j), (i2, j2)) in enumerate(zip(edges, edges[1:])))
-    return sorted(found)
-
-
-def shared_runs(later: np.ndarray, earlier: np.ndarray, sizes: np.ndarray, least: int) -> np.ndarray:
-    """Places of the later text's lines in runs of ``least`` characters or more that the earlier text has anywhere.
-
-    Every line of such a run is in a shortest run of that length from some line on, or in one
-    back from some line. So only these are looked up, two for each line.
+    Every passage has one of the former in it, and every line of a passage is in one of either.
     """
-    def shortest(codes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        ends = np.cumsum(sizes)
-        begins, places = ends - sizes, np.arange(len(codes))
-        start = np.concatenate((places, np.searchsorted(begins, ends - least, "right") - 1))
-        stop = np.concatenate((np.searchsorted(ends, begins + least) + 1, places + 1))
-        inside = (start >= 0) & (stop <= len(codes))
-        start, stop = start[inside], stop[inside]
-        powers, inverse = (np.cumprod(np.full(len(codes), base)) for base in (BASE, BASE_INVERSE))
-        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * powers)))
-        return start, stop, (sums[stop] - sums[start]) * inverse[start]
-
+    ends = np.cumsum(sizes)
+    begins, places = ends - sizes, np.arange(len(codes))
+    start, stop = places, np.searchsorted(ends, begins + least) + 1
+    if back:
+        start = np.concatenate((start, np.searchsorted(begins, ends - least, "right") - 1))
+        stop = np.concatenate((stop, places + 1))
+    inside = (start >= 0) & (stop <= len(codes))
+    start, stop = start[inside], stop[inside]
+    powers, inverse = (np.cumprod(np.full(len(codes), base)) for base in (BASE, BASE_INVERSE))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum((codes.astype(np.uint64) + np.uint64(1)) * powers)))
+    return start, stop, mix((sums[stop] - sums[start]) * inverse[start])
+
+
+def common_lines(later: np.ndarray, earlier: np.ndarray, sizes: np.ndarray, least: int) -> np.ndarray:
+    """Places of the later text's lines in passages of ``least`` characters or more that the earlier text has anywhere."""
     known, at = np.unique(later, return_index=True)
     place = np.minimum(np.searchsorted(known, earlier), len(known) - 1)
-    start, stop, runs = shortest(later, sizes)
-    found = np.isin(runs, shortest(earlier, np.where(known[place] == earlier, sizes[at[place]], 0))[2])
+    start, stop, runs = shortest_runs(later, sizes, least)
+    found = np.isin(runs, shortest_runs(earlier, np.where(known[place] == earlier, sizes[at[place]], 0), least)[2])
     edges = np.bincount(start[found], minlength=len(later) + 1) - np.bincount(stop[found], minlength=len(later) + 1)
     return np.flatnonzero(np.cumsum(edges)[:-1] > 0)
 
 
-def common_blocks(later: Sequence[int], earlier: Sequence[int], sizes: Sequence[int], least: int) -> list[int]:
-    """Places of the later text's lines in common blocks of ``least`` characters or more.
-
-    A block is a run of matched lines without a gap in either text. What is left is aligned
-    again until no block comes up. An alignment follows the order of most lines, however short,
-    so passages that stand across it are then looked up wherever they are.
-    """
-    removed, left = [], list(range(len(later)))
-    while left:
-        blocks, run, last = [], [], None
-        for i, j in [*align([later[i] for i in left], earlier), (None, None)]:
-            if last is None or i != last[0] + 1 or j != last[1] + 1 or left[i] != left[last[0]] + 1:
-                if sum(sizes[left[x]] for x in run) >= least:
-                    blocks.extend(run)
-                run = []
-            run.append(i)
-            last = None if i is None else (i, j)
-        if not blocks:
-            break
-        gone = set(blocks)
-        removed.extend(left[i] for i in blocks)
-        left = [place for i, place in enumerate(left) if i not in gone]
-    if left:
-        across = shared_runs(np.array(later, np.int64), np.array(earlier, np.int64), np.array(sizes, np.int64), least)
-        removed = {*removed, *across.tolist()}
-    return sorted(removed)
-
-
 def telling_runs(batch: pa.RecordBatch, least: int) -> pa.RecordBatch:
-    """For each line of each text the hash of the shortest run from there with ``least`` characters."""
-    ids, keys = [], []
+    """The hashes of the shortest runs of ``least`` characters in each text."""
+    ids, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for key, hashes, sizes in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
-        codes, ends = hashes.values.to_numpy().astype(np.uint64), np.cumsum(sizes.values.to_numpy())
-        if not len(ends) or ends[-1] < least:
-            continue
-        stop = np.searchsorted(ends, np.concatenate(([0], ends[:-1])) + least) + 1
-        start = np.flatnonzero(stop <= len(ends))
-        stop, run = stop[start], np.zeros(len(start), np.uint64)
-        for step in range(int((stop - start).max())):
-            on = start + step < stop
-            run[on] = run[on] * np.uint64(0x9E3779B97F4A7C15) + codes[start[on] + step]
-        run ^= run >> np.uint64(29)
-        ids.append(np.full(len(run), key))
-        keys.append(run.astype(np.int64))
-    join = lambda parts: np.concatenate(parts) if parts else np.zeros(0, np.int64)
-    return pa.RecordBatch.from_arrays([pa.array(join(ids), pa.int64()), pa.array(join(keys), pa.int64())], ["id", "run"])
+        keys.append(np.unique(shortest_runs(hashes.values.to_numpy(), sizes.values.to_numpy(), least, back=False)[2]))
+        ids.append(np.full(len(keys[-1]), key))
+    return pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids), pa.int64()), pa.array(np.concatenate(keys).astype(np.int64))], ["id", "run"])
 
 
 def repeated_lines(documents: DataFrame, key: str, text: str, least: int) -> DataFrame:
@@ -163,8 +73,10 @@ def repeated_lines(documents: DataFrame, key: str, text: str, least: int) -> Dat
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, places = [], []
-            for key, later, sizes, earlier in zip(*(column.to_pylist() for column in batch.columns)):
-                if gone := common_blocks(later, earlier, sizes, least):
+            for key, *texts in zip(batch.column(0).to_pylist(), *batch.columns[1:]):
+                later, sizes, earlier = (text.values.to_numpy() for text in texts)
+                gone = common_lines(later, earlier, sizes, least)
+                if len(gone):
                     ids.append(key)
                     places.append(gone)
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(places, pa.list_(pa.int32()))], ["id", "places"])

@@ -207,9 +207,9 @@ def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     def beside(found: DataFrame, *columns: str) -> DataFrame:
-        side = lambda name: sets.select(F.col("name").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
-        return found.join(side("a"), "a").join(side("b"), "b") \
-            .select("a", "b", *[f"{c}_{name}" for c in columns for name in ("a", "b")])
+        # Each side is joined to the bare pairs, so only the sets of pairs are shuffled, and not all.
+        side = lambda name: found.join(sets.select(F.col("name").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns]), name)
+        return side("a").join(side("b"), ["a", "b"]).select("a", "b", *[f"{c}_{name}" for c in columns for name in ("a", "b")])
 
     near = staged(beside(pairs, "n", "sketch").mapInArrow(close, "a bigint, b bigint"), "near-sketches")
     return beside(near, "members").mapInArrow(similar, "a bigint, b bigint")
@@ -270,13 +270,17 @@ def near_duplicates(documents: DataFrame, key: str, text: str) -> DataFrame:
         for batch in batches:
             texts = batch.column(1).to_pylist()
             for start, end in slices(texts):
-                own = list(shingle_sets(texts[start:end]))
+                names, own = batch.column(0).slice(start, end - start), list(shingle_sets(texts[start:end]))
+                # Another row with the same id may have another set.
+                own = [s for name, s in zip(names.to_pylist(), own) if len(s) and set_name(s) == name]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(start, end - start), pa.array([len(s) for s in own], pa.int64()),
+                    [pa.array([set_name(s) for s in own], pa.int64()), pa.array([len(s) for s in own], pa.int64()),
                      pa.array([bit_sketch(s) for s in own], pa.binary()),
                      pa.array([s.astype(np.int64) for s in own], pa.list_(pa.int64()))], ["name", "n", "sketch", "members"])
 
     sets = staged(rows.join(first, "id").select("name", "text").mapInArrow(full_sets, "name bigint, n bigint, sketch binary, members array<bigint>"), "shingle-sets")
+    if sets.count() > first.count():  # repeated ids
+        sets = staged(sets.dropDuplicates(["name"]), "shingle-sets")
     best = met.where("name <> hub").groupBy("name", "hub").agg(F.count("*").alias("held")) \
         .groupBy(F.col("name").alias("b")).agg(F.max_by("hub", F.struct("held", "hub")).alias("a"))
     links = staged(linked(best.select("a", "b"), sets), "set-links")

@@ -86,49 +86,70 @@ def decode_record(data: bytes) -> dict:
             "payload": None if revisit else payload}
 
 
-def read_member(file: pa.NativeFile, start: int) -> tuple[bytes, int] | None:
-    """The record in the gzip member at ``start`` and the member's end; None if no record is there.
-
-    Bytes that look like a member's start also occur inside compressed data, so the first bytes
-    must decode to a WARC version line.
-    """
-    file.seek(start)
-    unpacker, parts, size, read = zlib.decompressobj(31), [], 0, 0
-    while not unpacker.eof:
-        chunk = file.read(CHUNK if size else 1024)
-        if not chunk:
-            return None
-        read += len(chunk)
-        try:
-            parts.append(unpacker.decompress(chunk))
-        except zlib.error:
+class Tape:
+    """A file from one place on, each byte read once. ``held`` from ``at`` on is what has not been passed."""
+
+    def __init__(self, file: pa.NativeFile, start: int, end: int):
+        file.seek(start)
+        self.file, self.end, self.held, self.at, self.read = file, end, b"", 0, start
+
+    @property
+    def place(self) -> int:
+        return self.read - len(self.held) + self.at
+
+    def more(self) -> bytes:
+        """Read on: up to ``end`` in large chunks, behind it in small ones. Empty at the end of the file."""
+        chunk = self.file.read(min(CHUNK, max(self.end - self.read, CHUNK >> 4)))
+        self.held, self.at = self.held[self.at:] + chunk, 0
+        self.read += len(chunk)
+        return chunk
+
+    def to_magic(self) -> bool:
+        """Go to the next bytes that a gzip member may start with; False if there are none before ``end``."""
+        while (found := self.held.find(MAGIC, self.at)) < 0:
+            self.at = max(self.at, len(self.held) - len(MAGIC) + 1)
+            if self.place >= self.end or not self.more():
+                return False
+        self.at = found
+        return self.place < self.end
+
+    def member(self) -> bytes | None:
+        """The record in the gzip member here, which is then passed; None if no record is here.
+
+        Bytes that look like a member's start also occur inside compressed data, so the first bytes
+        must decode to a WARC version line.
+        """
+        unpacker, parts, chunk = zlib.decompressobj(31), [], self.held[self.at:self.at + CHUNK]
+        used = len(chunk)
+        while True:
+            try:
+                parts.append(unpacker.decompress(chunk))
+            except zlib.error:
+                return None
+            if sum(map(len, parts[:2])) >= 5 and len(parts) <= 2 and not b"".join(parts).startswith(b"WARC/"):
+                return None
+            if unpacker.eof:
+                break
+            chunk = self.held[self.at + used:self.at + used + CHUNK] or self.more()
+            if not chunk:
+                return None
+            used += len(chunk)
+        data = b"".join(parts)
+        if not data.startswith(b"WARC/"):
             return None
-        size += len(parts[-1])
-        if size >= 5 and len(parts) == 1 and not parts[0].startswith(b"WARC/"):
-            return None
-    data = b"".join(parts)
-    return (data, start + read - len(unpacker.unused_data)) if data.startswith(b"WARC/") else None
+        self.at += used - len(unpacker.unused_data)
+        return data
 
 
 def records_from(file: pa.NativeFile, start: int, end: int) -> Iterator[bytes]:
     """Records whose members start in ``[start, end)``; the last may run past ``end``."""
-    at = start
-    while at < end:
-        file.seek(at)
-        window = file.read(min(CHUNK, end - at) + len(MAGIC) - 1)
-        found = window.find(MAGIC)
-        if found < 0:
-            at += max(1, len(window) - len(MAGIC) + 1)
-            continue
-        at += found
-        if at >= end:
-            return
-        member = read_member(file, at)
-        if member is None:
-            at += 1
+    tape = Tape(file, start, end)
+    while tape.to_magic():
+        record = tape.member()
+        if record is None:
+            tape.at += 1
         else:
-            yield member[0]
-            at = member[1]
+            yield record
 
 
 @dataclass

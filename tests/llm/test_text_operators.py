@@ -1,10 +1,13 @@
 """Each text operator against a brute-force version, a round trip or held-out accuracy, on rows made up here."""
 
 import base64
+import gzip
 import hashlib
+import io
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -62,6 +65,26 @@ def test_archive_round_trip_in_small_splits(spark, documents, texts, tmp_path):
         assert found[i].payload == (payload if own == i else None)
 
 
+def test_an_archive_is_read_once(tmp_path):
+    """3,000 records in splits of a megabyte, with a member in between that holds no record."""
+    made = [warc.encode_record({"record_id": f"urn:{i}", "target_uri": None, "refers_to": None, "payload_digest": "",
+                                "payload_bytes": 3000, "payload": random.Random(i).randbytes(3000)}, "") for i in range(3000)]
+    (tmp_path / "a.gz").write_bytes(b"".join([*made[:1500], gzip.compress(b"no record"), b"\x1f\x8b\x08 damaged", *made[1500:]]))
+    size, found, read = (tmp_path / "a.gz").stat().st_size, [], 0
+
+    class Counted(io.FileIO):
+        def read(self, count):
+            nonlocal read
+            data = super().read(count)
+            read += len(data)
+            return data
+
+    with Counted(tmp_path / "a.gz") as file:
+        for start in range(0, size, 1 << 20):
+            found += [warc.decode_record(r)["record_id"] for r in warc.records_from(file, start, min(start + (1 << 20), size))]
+    assert found == [f"urn:{i}" for i in range(3000)] and read < 1.2 * size
+
+
 def test_archive_of_no_pages(spark, nothing, tmp_path):
     warc.write_archive(warc.archive_records(nothing, "doc_id", "source", "text"), str(tmp_path / "empty"))
     assert warc.read_archive(spark, str(tmp_path / "empty")).count() == 0
@@ -135,21 +158,30 @@ def test_passages_go_from_later_documents(spark):
         1: rows[0][1], 2: "own", 3: "new", 4: "short", 5: None, 6: "", 7: "", 8: c}
 
 
-def test_alignment_covers_common_lines():
-    assert lines.align([1, 2, 3, 4], [0, 2, 3, 9, 4]) == [(1, 1), (2, 2), (3, 4)]
-    assert lines.align([5, 5, 5], [5, 5]) == [(0, 0), (1, 1)]
+def common_lines(later: list, earlier: list, sizes: list, least: int) -> list:
+    return lines.common_lines(np.array(later), np.array(earlier), np.array(sizes), least).tolist()
 
 
-def test_passages_across_the_order_of_short_lines_go():
+def test_common_passages_are_found_in_any_order():
     """Lines as numbers: 1 and 2 are short and common, 9 is a passage of 300 characters."""
-    assert lines.common_blocks([9, 1, 7, 2], [1, 5, 2, 6, 9], [300, 4, 5, 5], 150) == [0]
+    assert common_lines([9, 1, 7, 2], [1, 5, 2, 6, 9], [300, 4, 5, 5], 150) == [0]
     chance = random.Random(6)
     for _ in range(300):
         earlier, later = ([chance.randrange(6) for _ in range(chance.randint(1, 14))] for _ in range(2))
         size = [0, 10, 20, 40, 60, 80]
         common = {p for i in range(len(later)) for j in range(i + 1, len(later) + 1) if sum(size[x] for x in later[i:j]) >= 100
                   and any(earlier[a:a + j - i] == later[i:j] for a in range(len(earlier))) for p in range(i, j)}
-        assert lines.common_blocks(later, earlier, [size[x] for x in later], 100) == sorted(common)
+        assert common_lines(later, earlier, [size[x] for x in later], 100) == sorted(common)
+
+
+def test_long_texts_of_moved_or_blank_lines_take_time_in_proportion():
+    """20,000 passages in reverse order, and 400,000 blank lines before a passage."""
+    passages = np.arange(20_000)
+    began = time.process_time()
+    assert len(lines.common_lines(passages, passages[::-1], np.full(20_000, 200), 150)) == 20_000
+    blank = pa.RecordBatch.from_pydict({"id": [1], "hashes": [[0] * 400_000 + [7]], "sizes": [[0] * 400_000 + [200]]})
+    assert lines.telling_runs(blank, 150).num_rows == 400_001
+    assert time.process_time() - began < 4
 
 
 def test_shards_grow_only_into_the_new_one(documents, texts, nothing):
@@ -199,6 +231,14 @@ def test_near_duplicates_equal_brute_force(documents, texts, nothing):
     assert near_duplicates.near_duplicates(nothing, "doc_id", "text").count() == 0
 
 
+def test_copies_with_one_id_cost_no_more_than_others(spark):
+    """400 rows with each of two ids, some with another text than the rest."""
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(i % 2, text if i % 2 else text + " end", None, "") for i in range(800)] + [(0, "quite another text with a few more words", None, "")]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, DOCUMENTS), "doc_id", "text").collect()
+    assert len(found) == 801 and {r.component_id for r in found} == {0}
+
+
 def test_sketches_never_overstate_the_difference():
     chance = np.random.default_rng(2)
     for size in (3, 40, 900):

@@ -17,8 +17,12 @@ from spreadlens.llm.queries import document_sizes, tokenizer_file
 def numbered(docs: DataFrame) -> DataFrame:
     """The documents with a ``row_key`` that no two rows share, in the order of ``doc_id``, rows without one last.
 
-    Repeated and missing ids thus keep no row from being compared.
+    Where every row has an id of its own, that is the key. Repeated and missing ids keep no row
+    from being compared: then all rows are numbered and written out with their numbers.
     """
+    ids = docs.agg(F.count("*").alias("rows"), F.count_distinct("doc_id").alias("ids")).first()
+    if ids["rows"] == ids["ids"]:
+        return docs.withColumn("row_key", F.col("doc_id").cast("long"))
     tied = docs.withColumn("row_key", F.monotonically_increasing_id())
     return staged(tied.orderBy(F.col("doc_id").asc_nulls_last(), "row_key").withColumn("row_key", F.monotonically_increasing_id()),
                   "numbered-documents")

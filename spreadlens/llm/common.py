@@ -29,6 +29,14 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small(df: DataFrame, most_rows: int = 1 << 20) -> DataFrame:
+    """A staged table of a few numbers a row, marked for broadcast if it has so few rows; else as it is.
+
+    Spark then needn't shuffle the texts that it is joined with. Larger ones are joined by shuffle.
+    """
+    return F.broadcast(df) if df.count() <= most_rows else df
+
+
 def packed(df: DataFrame, **keys: Column) -> DataFrame:
     """The whole row as one struct column ``row`` beside the given key columns.
 

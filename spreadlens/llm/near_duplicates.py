@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spreadlens.llm.common import slices, staged
+from spreadlens.llm.common import slices, small, staged
 from spreadlens.llm.components import components
 
 SHINGLE_WORDS = 5
@@ -212,7 +212,7 @@ def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         return side("a").join(side("b"), ["a", "b"]).select("a", "b", *[f"{c}_{name}" for c in columns for name in ("a", "b")])
 
     near = staged(beside(pairs, "n", "sketch").mapInArrow(close, "a bigint, b bigint"), "near-sketches")
-    return beside(near, "members").mapInArrow(similar, "a bigint, b bigint")
+    return beside(small(near), "members").mapInArrow(similar, "a bigint, b bigint")
 
 
 def rare_shingles(sets: DataFrame) -> DataFrame:
@@ -278,7 +278,7 @@ def near_duplicates(documents: DataFrame, key: str, text: str) -> DataFrame:
                      pa.array([bit_sketch(s) for s in own], pa.binary()),
                      pa.array([s.astype(np.int64) for s in own], pa.list_(pa.int64()))], ["name", "n", "sketch", "members"])
 
-    sets = staged(rows.join(first, "id").select("name", "text").mapInArrow(full_sets, "name bigint, n bigint, sketch binary, members array<bigint>"), "shingle-sets")
+    sets = staged(rows.join(small(first), "id").select("name", "text").mapInArrow(full_sets, "name bigint, n bigint, sketch binary, members array<bigint>"), "shingle-sets")
     if sets.count() > first.count():  # repeated ids
         sets = staged(sets.dropDuplicates(["name"]), "shingle-sets")
     best = met.where("name <> hub").groupBy("name", "hub").agg(F.count("*").alias("held")) \
@@ -288,7 +288,7 @@ def near_duplicates(documents: DataFrame, key: str, text: str) -> DataFrame:
     label = met.join(groups, met["name"] == groups["node"], "left").select("key", "name", F.coalesce("component", "name").alias("label"))
     apart = staged(label.withColumns({"low": F.min("label").over(key), "high": F.max("label").over(key)})
                    .where("low < high").select("name", "label").distinct(), "unsettled-sets")
-    rare = staged(rare_shingles(apart.join(sets.select("name", "n", "members"), "name")), "rare-shingles")
+    rare = staged(rare_shingles(sets.select("name", "n", "members").join(small(apart), "name")), "rare-shingles")
     more = linked(meeting_pairs(rare), sets)
     groups = staged(components(links.union(more)), "set-groups")
     grouped = named.join(groups, named["name"] == groups["node"], "left") \

@@ -1,8 +1,7 @@
 """Venue groups, the market dimension and the transfer routes derived from it.
 
-The market universe is a dimension: it grows with listings, not with traffic. It is still
-only broadcast after its row count has been checked against a limit, and joined by shuffle
-beyond that limit.
+The market universe is a dimension: it grows with listings, not with traffic. It is joined
+plainly, so Spark broadcasts it as long as its size allows.
 """
 
 from __future__ import annotations
